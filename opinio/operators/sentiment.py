@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opinio.functions.text import WHITESPACE_CLASS
-from opinio.operators.joins import bounded_broadcast
+from opinio.operators.joins import bounded_broadcast, is_small
 
 # Normalisation constant of the compound score: s / sqrt(s^2 + alpha).
 ALPHA = 15.0
@@ -118,7 +118,7 @@ def _lexicon_side(lexicon: DataFrame, key: str, value: str) -> DataFrame:
 def _explode_tokens(docs: DataFrame, keys: list[str], text_col: str, with_context: bool) -> DataFrame:
     toks = docs.select(*keys, tokenize_for_lexicon(F.col(text_col)).alias("_toks"))
     if not with_context:
-        return toks.select(*keys, F.posexplode("_toks").alias("_pos", "_w"))
+        return toks.select(*keys, F.posexplode_outer("_toks").alias("_pos", "_w"))
 
     def at(offset):
         return lambda t, i: F.get(F.col("_toks"), i + offset)
@@ -142,100 +142,106 @@ def _explode_tokens(docs: DataFrame, keys: list[str], text_col: str, with_contex
         ((n - n_caps > 0) & (n - n_caps < n)).alias("_cap_diff"),
         (F.array_position(F.transform("_toks", F.lower), "but") - 1).alias("_but"),
     )
-    return doc.select(*keys, "_cap_diff", "_but", F.posexplode("_ctx").alias("_pos", "_t")).select(
+    # The outer explode keeps Catalyst from inferring a size(_ctx) > 0 filter
+    # and pushing it below this projection, which would inline the tokenizer
+    # into every neighbour lookup. A document without tokens yields one row
+    # whose token is null, which scores nothing.
+    return doc.select(*keys, "_cap_diff", "_but", F.posexplode_outer("_ctx").alias("_pos", "_t")).select(
         *keys, "_cap_diff", "_but", "_pos",
         *[F.col(f"_t.{f}").alias(f"_{f}") for f in ("w", "p1", "p2", "p3", "n1", "n2")],
     )
 
 
-def _negated(word: Column) -> Column:
-    lw = F.lower(word)
-    return word.isNotNull() & (lw.isin(NEGATE) | lw.contains("n't"))
+_NEIGHBOURS = ("w", "p1", "p2", "p3")
 
 
-def _booster(word: Column, valence: Column, cap_diff: Column) -> Column:
-    lw = F.lower(word)
-    base = F.when(lw.isin(BOOSTERS_UP), F.lit(B_INCR)).when(lw.isin(BOOSTERS_DOWN), F.lit(B_DECR))
+def _with_token_flags(tokens: DataFrame) -> DataFrame:
+    """Lower case, ALL-CAPS flag, booster increment and negation flag of the
+    token and each of its three predecessors, computed once per row."""
+    flags = []
+    for name in _NEIGHBOURS:
+        x, lx = F.col(f"_{name}"), F.col(f"_l{name}")
+        flags += [
+            _is_upper(x).alias(f"_u{name}"),
+            F.when(lx.isin(BOOSTERS_UP), F.lit(B_INCR))
+            .when(lx.isin(BOOSTERS_DOWN), F.lit(B_DECR)).alias(f"_b{name}"),
+            (x.isNotNull() & (lx.isin(NEGATE) | lx.contains("n't"))).alias(f"_n{name}"),
+        ]
+    return tokens.select("*", *flags)
+
+
+def _booster(k: str, valence: Column, cap_diff: Column) -> Column:
+    """Scalar a booster at neighbour `k` adds, signed like the valence."""
+    base = F.col(f"_b{k}")
     signed = F.when(valence < 0, -base).otherwise(base)
     capped = F.when(
-        _is_upper(word) & cap_diff,
+        F.col(f"_u{k}") & cap_diff,
         F.when(valence > 0, signed + C_INCR).otherwise(signed - C_INCR),
     ).otherwise(signed)
-    return F.coalesce(F.when(base.isNotNull(), capped), F.lit(0.0))
+    return F.coalesce(capped, F.lit(0.0))
+
+
+_IDIOM_MAP = F.create_map(*[x for k, v in IDIOMS.items() for x in (F.lit(k), F.lit(v))])
+_BIGRAM_BOOSTERS = [b for b in BOOSTERS_UP + BOOSTERS_DOWN if " " in b]
 
 
 def _idiom(v: Column) -> Column:
     w, p1, p2, p3, n1, n2 = (F.col(f"_{f}") for f in ("w", "p1", "p2", "p3", "n1", "n2"))
-    idiom_keys = list(IDIOMS)
-
-    def lookup(seq: Column) -> Column:
-        out = None
-        for k in idiom_keys:
-            out = (F.when(seq == k, F.lit(IDIOMS[k])) if out is None
-                   else out.when(seq == k, F.lit(IDIOMS[k])))
-        return out
-
-    before = [
-        F.concat_ws(" ", p1, w),
-        F.concat_ws(" ", p2, p1, w),
-        F.concat_ws(" ", p2, p1),
-        F.concat_ws(" ", p3, p2, p1),
-        F.concat_ws(" ", p3, p2),
-    ]
-    out = F.coalesce(*[lookup(s) for s in before], v)
-    out = F.coalesce(F.when(n1.isNotNull(), lookup(F.concat_ws(" ", w, n1))), out)
-    out = F.coalesce(F.when(n2.isNotNull(), lookup(F.concat_ws(" ", w, n1, n2))), out)
-    bigram_damp = F.concat_ws(" ", p3, p2).isin(BOOSTERS_DOWN + BOOSTERS_UP) | F.concat_ws(
-        " ", p2, p1
-    ).isin(BOOSTERS_DOWN + BOOSTERS_UP)
-    return F.when(bigram_damp, out + B_DECR).otherwise(out)
+
+    def lookup(*words):
+        return F.try_element_at(_IDIOM_MAP, F.concat_ws(" ", *words))
+
+    out = F.coalesce(
+        lookup(p1, w), lookup(p2, p1, w), lookup(p2, p1), lookup(p3, p2, p1), lookup(p3, p2), v
+    )
+    out = F.coalesce(F.when(n1.isNotNull(), lookup(w, n1)), out)
+    out = F.coalesce(F.when(n2.isNotNull(), lookup(w, n1, n2)), out)
+    damp = F.concat_ws(" ", p3, p2).isin(_BIGRAM_BOOSTERS) | F.concat_ws(" ", p2, p1).isin(
+        _BIGRAM_BOOSTERS
+    )
+    return F.when(damp, out + B_DECR).otherwise(out)
 
 
 def _context_valence(tokens: DataFrame) -> DataFrame:
     """Adjusted valence of each token from its lexicon valence and neighbours."""
-    w, p1, p2, p3 = F.col("_w"), F.col("_p1"), F.col("_p2"), F.col("_p3")
+    t = _with_token_flags(tokens)
+    p1, p2, p3 = F.col("_p1"), F.col("_p2"), F.col("_p3")
     cap_diff = F.col("_cap_diff")
-    in_lex = {k: F.col(f"_v{k}").isNotNull() for k in (1, 2, 3)}
-
-    t = tokens.withColumn(
+    v0 = F.col("_v0")
+    t = t.withColumn(
         "_v",
-        F.when(
-            _is_upper(w) & cap_diff,
-            F.when(F.col("_v0") > 0, F.col("_v0") + C_INCR).otherwise(F.col("_v0") - C_INCR),
-        ).otherwise(F.col("_v0")),
+        F.when(F.col("_uw") & cap_diff, F.when(v0 > 0, v0 + C_INCR).otherwise(v0 - C_INCR))
+        .otherwise(v0),
     )
     so_this = ["so", "this"]
     never_rules = {
-        1: lambda v: F.when(_negated(p1), v * N_SCALAR).otherwise(v),
-        2: lambda v: F.when((p2 == "never") & p1.isin(so_this), v * 1.5)
-        .when(_negated(p2), v * N_SCALAR)
+        "p1": lambda v: F.when(F.col("_np1"), v * N_SCALAR).otherwise(v),
+        "p2": lambda v: F.when((p2 == "never") & p1.isin(so_this), v * 1.5)
+        .when(F.col("_np2"), v * N_SCALAR)
         .otherwise(v),
-        3: lambda v: F.when(((p3 == "never") & p2.isin(so_this)) | p1.isin(so_this), v * 1.25)
-        .when(_negated(p3), v * N_SCALAR)
+        "p3": lambda v: F.when(((p3 == "never") & p2.isin(so_this)) | p1.isin(so_this), v * 1.25)
+        .when(F.col("_np3"), v * N_SCALAR)
         .otherwise(v),
     }
-    distance_scale = {1: 1.0, 2: 0.95, 3: 0.9}
-    for k, word in ((1, p1), (2, p2), (3, p3)):
+    distance_scale = {"p1": 1.0, "p2": 0.95, "p3": 0.9}
+    for i, k in enumerate(("p1", "p2", "p3"), start=1):
         v = F.col("_v")
-        applies = word.isNotNull() & ~in_lex[k]
-        boosted = v + _booster(word, v, cap_diff) * distance_scale[k]
-        t = t.withColumn("_v", F.when(applies, boosted).otherwise(v))
+        applies = F.col(f"_{k}").isNotNull() & F.col(f"_v{i}").isNull()
+        t = t.withColumn("_v", F.when(applies, v + _booster(k, v, cap_diff) * distance_scale[k]).otherwise(v))
         v = F.col("_v")
         adjusted = never_rules[k](v)
-        if k == 3:
+        if k == "p3":
             adjusted = _idiom(adjusted)
         t = t.withColumn("_v", F.when(applies, adjusted).otherwise(v))
     v = F.col("_v")
-    least_prev = p1.isNotNull() & ~in_lex[1] & (F.lower(p1) == "least")
+    least_prev = p1.isNotNull() & F.col("_v1").isNull() & (F.col("_lp1") == "least")
     least = F.when(
         least_prev & p2.isNotNull(),
-        F.when(~F.lower(p2).isin("at", "very"), v * N_SCALAR).otherwise(v),
+        F.when(~F.col("_lp2").isin("at", "very"), v * N_SCALAR).otherwise(v),
     ).when(least_prev & p2.isNull(), v * N_SCALAR).otherwise(v)
     t = t.withColumn("_v", least)
-    skip = F.lower(w).isin(BOOSTERS_UP + BOOSTERS_DOWN) | (
-        (F.lower(w) == "kind") & (F.lower(F.col("_n1")) == "of")
-    )
-    valence = F.when(skip | F.col("_v0").isNull(), F.lit(0.0)).otherwise(F.col("_v"))
+    skip = F.col("_bw").isNotNull() | ((F.col("_lw") == "kind") & (F.lower(F.col("_n1")) == "of"))
+    valence = F.when(skip | v0.isNull(), F.lit(0.0)).otherwise(F.col("_v"))
     but_weight = (
         F.when(F.col("_but") < 0, F.lit(1.0))
         .when(F.col("_pos") < F.col("_but"), F.lit(0.5))
@@ -262,13 +268,17 @@ def score_polarity(
     `keys` must identify rows of `docs` uniquely. Rows without lexicon hits
     score 0.
     """
+    # One shuffle by key: the per-document sums and the join back to the
+    # documents reuse this partitioning, so no other exchange is planned.
+    docs = docs.repartition(*keys)
     lex = lexicon.select("token", "valence")
-    sides = {k: bounded_broadcast(_lexicon_side(lex, f"_k{k}", f"_v{k}"), MAX_LEXICON_ROWS)
-             for k in range(4)}
+    ship = F.broadcast if is_small(lex, MAX_LEXICON_ROWS) else (lambda d: d)
+    sides = {k: ship(_lexicon_side(lex, f"_k{k}", f"_v{k}")) for k in range(4)}
     tok = _explode_tokens(docs, keys, text_col, with_context=True)
-    tok = tok.join(sides[0], F.lower(F.col("_w")) == F.col("_k0"), "left")
+    tok = tok.select("*", *[F.lower(F.col(f"_{n}")).alias(f"_l{n}") for n in _NEIGHBOURS])
+    tok = tok.join(sides[0], F.col("_lw") == F.col("_k0"), "left")
     for k in (1, 2, 3):
-        tok = tok.join(sides[k], F.lower(F.col(f"_p{k}")) == F.col(f"_k{k}"), "left")
+        tok = tok.join(sides[k], F.col(f"_lp{k}") == F.col(f"_k{k}"), "left")
     sums = _context_valence(tok).groupBy(*keys).agg(
         F.sum("_valence").alias("_sum"),
         F.count("_v0").alias("_hits"),
