@@ -181,15 +181,20 @@ def _booster(k: str, valence: Column, cap_diff: Column) -> Column:
     return F.coalesce(capped, F.lit(0.0))
 
 
-_IDIOM_MAP = F.create_map(*[x for k, v in IDIOMS.items() for x in (F.lit(k), F.lit(v))])
+def _idiom_map() -> Column:
+    return F.create_map(*[x for k, v in IDIOMS.items() for x in (F.lit(k), F.lit(v))])
+
+
 _BIGRAM_BOOSTERS = [b for b in BOOSTERS_UP + BOOSTERS_DOWN if " " in b]
 
 
 def _idiom(v: Column) -> Column:
     w, p1, p2, p3, n1, n2 = (F.col(f"_{f}") for f in ("w", "p1", "p2", "p3", "n1", "n2"))
 
+    idioms = _idiom_map()
+
     def lookup(*words):
-        return F.try_element_at(_IDIOM_MAP, F.concat_ws(" ", *words))
+        return F.try_element_at(idioms, F.concat_ws(" ", *words))
 
     out = F.coalesce(
         lookup(p1, w), lookup(p2, p1, w), lookup(p2, p1), lookup(p3, p2, p1), lookup(p3, p2), v

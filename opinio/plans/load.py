@@ -51,6 +51,7 @@ class LoadResult:
     version: int
     committed_rows: int
     files: list[str]
+    processed_root: str = ""
 
     @property
     def retrain(self) -> bool:
@@ -103,7 +104,7 @@ def load_batch(spark: SparkSession, store: ReviewStore, processed: DataFrame,
                      "committed_at timestamp_ntz, status string")
     store.record_batch(batch_id, ledger_df)
     store.write_manifest(ingest_manifest(ledger_df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))))
-    return LoadResult(batch_id, version, sum(per_file.values()), sorted(files))
+    return LoadResult(batch_id, version, sum(per_file.values()), sorted(files), root)
 
 
 def _inputs(spark, tables_dir):
@@ -215,3 +216,39 @@ def run_processed_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFr
         "string", "string", "string", "int", "timestamp_ntz", "int", "string", "string",
         "timestamp_ntz", "string", "double", "int", "string"]))
     return read_quoted_csv(spark, path, schema).select(*STORE_COLUMNS)
+
+
+def ingest_landing_folder(spark: SparkSession, store: ReviewStore, landing: str, archive: str,
+                          catalog: DataFrame, base_ledger: DataFrame, country_codes: DataFrame,
+                          lexicon: DataFrame) -> DataFrame:
+    """Hourly job over a real landing folder, then archiving of consumed files.
+
+    Pending loadable files are scanned leniently, cleaned, scored and merged;
+    loaded and quarantined files are then moved to `archive` under
+    'yyyyMMdd_HHmmss_' names, and the archive time is recorded next to the
+    ledger. A failed load raises before anything is archived, so its files
+    stay in the landing folder. Returns (source_file, archived_name, quarantined).
+    """
+    from opinio.sources.csv_files import scan_landed_csv
+    from opinio.sources.landing import archive_files, catalog_for, list_folder
+
+    present = [n for n in list_folder(spark, landing) if n.endswith(".csv")]
+    files = catalog_for(catalog, present)
+    ledger = store.ledger(base_ledger)
+    pending = pending_files(files, ledger)
+    status = C.quarantine_status(files).join(pending.select("source_file"), "source_file", "left_semi")
+    rows = {r["source_file"]: r["status"] for r in status.select("source_file", "status").collect()}
+    loadable = sorted(n for n, s in rows.items() if s == "ok")
+    quarantined = sorted(n for n, s in rows.items() if s != "ok")
+    batch_id = next_batch_id(ledger)
+    if loadable:
+        raw = scan_landed_csv(spark, landing, catalog_for(files, loadable))
+        load_batch(spark, store, review_etl(raw, files, country_codes, lexicon), files, loadable, batch_id)
+    at = now_wall_clock()
+    moved = archive_files(spark, landing, archive, loadable + quarantined, at)
+    log = spark.createDataFrame(
+        [(n, a, at, n in quarantined) for n, a in moved],
+        "source_file string, archived_name string, archived_at timestamp_ntz, quarantined boolean")
+    log.write.mode("overwrite").parquet(f"{store.root}/archive_log/batch_id={batch_id}")
+    return spark.read.parquet(f"{store.root}/archive_log/batch_id={batch_id}").select(
+        "source_file", "archived_name", "quarantined")
