@@ -71,7 +71,12 @@ def write_processed(processed: DataFrame, root: str) -> DataFrame:
 
 
 def read_processed(spark: SparkSession, paths) -> DataFrame:
-    return read_quoted_csv(spark, paths, PROCESSED_SCHEMA).select(*PROCESSED_COLUMNS)
+    """Processed reviews from a processed root or from single per-file folders;
+    the input file name comes from the folder name."""
+    fields = T.StructType([f for f in PROCESSED_SCHEMA.fields if f.name != "source_file"])
+    df = read_quoted_csv(spark, paths, fields)
+    name = F.regexp_extract(F.col("_metadata.file_path"), "source_file=([^/]+)/[^/]+$", 1)
+    return df.withColumn("source_file", name).select(*PROCESSED_COLUMNS)
 
 
 def incoming_rows(processed: DataFrame, landing_files: DataFrame) -> DataFrame:
