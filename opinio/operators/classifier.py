@@ -29,6 +29,11 @@ from opinio.operators.joins import bounded_broadcast
 from opinio.operators.sampling import balanced_class_weights
 
 MAX_ITER = 1000
+ROWS_PER_FIT_PARTITION = 20_000
+
+
+def _fit_partitions(spark: SparkSession, n_docs: int) -> int:
+    return max(1, min(spark.sparkContext.defaultParallelism, -(-n_docs // ROWS_PER_FIT_PARTITION)))
 TOLERANCE = 1e-6
 
 
@@ -98,6 +103,9 @@ def prepare(rows: DataFrame, stop_words: list[str] | None = None,
             "_w",
             _vector_udf()(F.lit(size), F.coalesce(F.col("_e"), F.array())).alias("features"),
         )
+        # Iterative fitting scans these rows once per iteration: few, evenly
+        # filled partitions keep each iteration's job small.
+        .repartition(_fit_partitions(rows.sparkSession, n_docs))
         .persist()
     )
     total_weight = data.agg(F.sum("_w")).first()[0] or 1.0

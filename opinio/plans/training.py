@@ -41,30 +41,39 @@ def accuracy(model: M.SentimentModel, rows: DataFrame) -> float:
 
 
 def grid_search(train: DataFrame, grid: list[float] = C_GRID, n_folds: int = sampling.N_FOLDS,
-                stop_words: list[str] | None = None, parallelism: int = 5) -> list[dict]:
+                stop_words: list[str] | None = None, parallelism: int = 16) -> list[dict]:
     """Cross-validated accuracy per C; `train` carries id, text, target, fold.
 
-    Each fold's features are built once and reused for every C; folds are
-    fitted concurrently (each fit's gradients are summed on the executors).
+    Each fold's features are built once and reused for every C. All
+    (fold, C) fits then run as concurrent Spark jobs: one L-BFGS iteration is
+    a small job, so running them side by side keeps the executors busy, while
+    each fit's gradient is still summed on the executors.
     """
     train = train.persist()
-
-    def run_fold(f: int) -> list[float]:
-        prep = M.prepare(train.where(F.col("fold") != f), stop_words)
-        held = train.where(F.col("fold") == f)
-        try:
-            return [accuracy(M.fit_prepared(prep, c), held) for c in grid]
-        finally:
-            prep.release()
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, n_folds))) as pool:
-        per_fold = list(pool.map(run_fold, range(n_folds)))
-    train.unpersist()
+    with ThreadPoolExecutor(max_workers=n_folds) as pool:
+        preps = list(pool.map(
+            lambda f: M.prepare(train.where(F.col("fold") != f), stop_words), range(n_folds)))
+    held = [train.where(F.col("fold") == f) for f in range(n_folds)]
+
+    def fit_one(task):
+        f, i = task
+        return f, i, accuracy(M.fit_prepared(preps[f], grid[i]), held[f])
+
+    tasks = [(f, i) for i in range(len(grid)) for f in range(n_folds)]
+    scores: dict[tuple[int, int], float] = {}
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            for f, i, acc in pool.map(fit_one, tasks):
+                scores[(f, i)] = acc
+    finally:
+        for p in preps:
+            p.release()
+        train.unpersist()
     results = []
     for i, c in enumerate(grid):
-        scores = [fold[i] for fold in per_fold]
-        results.append({"c": float(c), "mean_accuracy": statistics.fmean(scores),
-                        "std_accuracy": statistics.pstdev(scores)})
+        fold_scores = [scores[(f, i)] for f in range(n_folds)]
+        results.append({"c": float(c), "mean_accuracy": statistics.fmean(fold_scores),
+                        "std_accuracy": statistics.pstdev(fold_scores)})
     best = max(range(len(grid)), key=lambda i: (results[i]["mean_accuracy"], -i))
     for i, r in enumerate(results):
         r["best"] = i == best
