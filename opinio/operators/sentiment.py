@@ -155,6 +155,12 @@ def _explode_tokens(docs: DataFrame, keys: list[str], text_col: str, with_contex
 _NEIGHBOURS = ("w", "p1", "p2", "p3")
 
 
+def _in_words(column: str, words: list[str]) -> Column:
+    """`column IN (words...)` parsed on the JVM side in one call."""
+    quoted = ", ".join("'" + w.replace("\\", "\\\\").replace("'", "\\'") + "'" for w in words)
+    return F.expr(f"`{column}` IN ({quoted})")
+
+
 def _with_token_flags(tokens: DataFrame) -> DataFrame:
     """Lower case, ALL-CAPS flag, booster increment and negation flag of the
     token and each of its three predecessors, computed once per row."""
@@ -163,24 +169,13 @@ def _with_token_flags(tokens: DataFrame) -> DataFrame:
         x, lx = F.col(f"_{name}"), F.col(f"_l{name}")
         flags += [
             _is_upper(x).alias(f"_u{name}"),
-            F.when(lx.isin(BOOSTERS_UP), F.lit(B_INCR))
-            .when(lx.isin(BOOSTERS_DOWN), F.lit(B_DECR)).alias(f"_b{name}"),
-            (x.isNotNull() & (lx.isin(NEGATE) | lx.contains("n't"))).alias(f"_n{name}"),
+            F.when(_in_words(f"_l{name}", BOOSTERS_UP), F.lit(B_INCR))
+            .when(_in_words(f"_l{name}", BOOSTERS_DOWN), F.lit(B_DECR)).alias(f"_b{name}"),
+            (x.isNotNull() & (_in_words(f"_l{name}", NEGATE) | lx.contains("n't"))).alias(f"_n{name}"),
         ]
     return tokens.select("*", *flags)
 
 
-def _booster(k: str, valence: Column, cap_diff: Column) -> Column:
-    """Scalar a booster at neighbour `k` adds, signed like the valence."""
-    base = F.col(f"_b{k}")
-    signed = F.when(valence < 0, -base).otherwise(base)
-    capped = F.when(
-        F.col(f"_u{k}") & cap_diff,
-        F.when(valence > 0, signed + C_INCR).otherwise(signed - C_INCR),
-    ).otherwise(signed)
-    return F.coalesce(capped, F.lit(0.0))
-
-
 def _idiom_map() -> Column:
     return F.create_map(*[x for k, v in IDIOMS.items() for x in (F.lit(k), F.lit(v))])
 
@@ -208,52 +203,65 @@ def _idiom(v: Column) -> Column:
 
 
 def _context_valence(tokens: DataFrame) -> DataFrame:
-    """Adjusted valence of each token from its lexicon valence and neighbours."""
+    """Adjusted valence of each token from its lexicon valence and neighbours.
+
+    The three preceding neighbours are applied nearest first as a fold
+    (`aggregate`), so each step sees the valence the previous one produced
+    and the expression stays linear in size.
+    """
     t = _with_token_flags(tokens)
     p1, p2, p3 = F.col("_p1"), F.col("_p2"), F.col("_p3")
     cap_diff = F.col("_cap_diff")
     v0 = F.col("_v0")
-    t = t.withColumn(
-        "_v",
-        F.when(F.col("_uw") & cap_diff, F.when(v0 > 0, v0 + C_INCR).otherwise(v0 - C_INCR))
-        .otherwise(v0),
-    )
+    capped = F.when(F.col("_uw") & cap_diff, F.when(v0 > 0, v0 + C_INCR).otherwise(v0 - C_INCR)).otherwise(v0)
     so_this = ["so", "this"]
-    never_rules = {
-        "p1": lambda v: F.when(F.col("_np1"), v * N_SCALAR).otherwise(v),
-        "p2": lambda v: F.when((p2 == "never") & p1.isin(so_this), v * 1.5)
-        .when(F.col("_np2"), v * N_SCALAR)
-        .otherwise(v),
-        "p3": lambda v: F.when(((p3 == "never") & p2.isin(so_this)) | p1.isin(so_this), v * 1.25)
-        .when(F.col("_np3"), v * N_SCALAR)
-        .otherwise(v),
-    }
-    distance_scale = {"p1": 1.0, "p2": 0.95, "p3": 0.9}
-    for i, k in enumerate(("p1", "p2", "p3"), start=1):
-        v = F.col("_v")
-        applies = F.col(f"_{k}").isNotNull() & F.col(f"_v{i}").isNull()
-        t = t.withColumn("_v", F.when(applies, v + _booster(k, v, cap_diff) * distance_scale[k]).otherwise(v))
-        v = F.col("_v")
-        adjusted = never_rules[k](v)
-        if k == "p3":
-            adjusted = _idiom(adjusted)
-        t = t.withColumn("_v", F.when(applies, adjusted).otherwise(v))
-    v = F.col("_v")
+    steps = F.array(*[
+        F.struct(
+            F.lit(i).alias("k"),
+            (F.col(f"_{k}").isNotNull() & F.col(f"_v{i}").isNull()).alias("applies"),
+            F.col(f"_b{k}").alias("boost"),
+            F.col(f"_u{k}").alias("upper"),
+            F.lit(scale).alias("scale"),
+        )
+        for i, k, scale in ((1, "p1", 1.0), (2, "p2", 0.95), (3, "p3", 0.9))
+    ])
+
+    def step(v, s):
+        base = s["boost"]
+        signed = F.when(v < 0, -base).otherwise(base)
+        scalar = F.coalesce(
+            F.when(s["upper"] & cap_diff, F.when(v > 0, signed + C_INCR).otherwise(signed - C_INCR))
+            .otherwise(signed),
+            F.lit(0.0),
+        )
+        b = v + scalar * s["scale"]
+        adjusted = (
+            F.when(s["k"] == 1, F.when(F.col("_np1"), b * N_SCALAR).otherwise(b))
+            .when(s["k"] == 2, F.when((p2 == "never") & p1.isin(so_this), b * 1.5)
+                  .when(F.col("_np2"), b * N_SCALAR).otherwise(b))
+            .otherwise(_idiom(
+                F.when(((p3 == "never") & p2.isin(so_this)) | p1.isin(so_this), b * 1.25)
+                .when(F.col("_np3"), b * N_SCALAR).otherwise(b)))
+        )
+        return F.when(s["applies"], adjusted).otherwise(v)
+
+    v = F.aggregate(steps, capped.cast("double"), step)
     least_prev = p1.isNotNull() & F.col("_v1").isNull() & (F.col("_lp1") == "least")
-    least = F.when(
-        least_prev & p2.isNotNull(),
-        F.when(~F.col("_lp2").isin("at", "very"), v * N_SCALAR).otherwise(v),
-    ).when(least_prev & p2.isNull(), v * N_SCALAR).otherwise(v)
-    t = t.withColumn("_v", least)
     skip = F.col("_bw").isNotNull() | ((F.col("_lw") == "kind") & (F.lower(F.col("_n1")) == "of"))
-    valence = F.when(skip | v0.isNull(), F.lit(0.0)).otherwise(F.col("_v"))
     but_weight = (
         F.when(F.col("_but") < 0, F.lit(1.0))
         .when(F.col("_pos") < F.col("_but"), F.lit(0.5))
         .when(F.col("_pos") > F.col("_but"), F.lit(1.5))
         .otherwise(F.lit(1.0))
     )
-    return t.withColumn("_valence", valence * but_weight)
+    t = t.select("*", v.alias("_v"))
+    v = F.col("_v")
+    least = F.when(
+        least_prev & p2.isNotNull(),
+        F.when(~F.col("_lp2").isin("at", "very"), v * N_SCALAR).otherwise(v),
+    ).when(least_prev & p2.isNull(), v * N_SCALAR).otherwise(v)
+    valence = F.when(skip | v0.isNull(), F.lit(0.0)).otherwise(least)
+    return t.select("*", (valence * but_weight).alias("_valence"))
 
 
 def _normalise(s: Column) -> Column:
