@@ -46,6 +46,17 @@ def tables_dir():
     return os.path.join(data_root(), "sf0.01")
 
 
+def sql_table_dirs():
+    """Folders the SQL comparisons run over: sf0.01 and, when present, the
+    small copy with nulls, repeated rows and repeated keys."""
+    root = data_root()
+    dirs = [os.path.join(root, "sf0.01")]
+    odd = os.path.join(root, "odd")
+    if os.path.isdir(odd):
+        dirs.append(odd)
+    return dirs
+
+
 @pytest.fixture(scope="session")
 def small_tables_dir():
     return os.path.join(data_root(), "sf0.001")

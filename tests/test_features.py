@@ -1,7 +1,7 @@
 import pytest
 
 from opinio.plans import features as FT
-from tests.conftest import assert_same_rows, duck_views
+from tests.conftest import assert_same_rows, duck_views, sql_table_dirs
 
 CASES = [
     (FT.run_tokenize, FT.TOKENIZE_SQL),
@@ -16,6 +16,7 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", sql_table_dirs(), ids=lambda d: d.rsplit("/", 1)[-1])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, tables_dir, job, sql):
-    assert_same_rows(job(spark, tables_dir), duck_views(tables_dir), sql)
+def test_job_matches_sql(spark, folder, job, sql):
+    assert_same_rows(job(spark, folder), duck_views(folder), sql)
