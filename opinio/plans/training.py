@@ -94,18 +94,30 @@ class TrainingRun:
     filter_counts: DataFrame
 
 
-def split_training_rows(spark: SparkSession, tables_dir: str, cap: int = 50_000) -> tuple[DataFrame, DataFrame]:
-    store = read_table(spark, tables_dir, "review_store")
-    manifests = ingest_manifest(read_table(spark, tables_dir, "load_ledger"))
-    loaded = limit_rows(training_input(spark, store, manifests), cap)
+def split_store_rows(spark: SparkSession, store: DataFrame, ledger: DataFrame,
+                     cap: int = 50_000) -> tuple[DataFrame, DataFrame]:
+    """Training input (store, or newest manifest when it is empty), capped in id
+    order, filtered to consistent rows and split; plus the filter counts."""
+    loaded = limit_rows(training_input(spark, store, ingest_manifest(ledger)), cap)
     split = sampling.stratified_split(consistent_rows(loaded))
     return split, training_filter_counts(loaded)
 
 
+def split_training_rows(spark: SparkSession, tables_dir: str, cap: int = 50_000) -> tuple[DataFrame, DataFrame]:
+    return split_store_rows(spark, read_table(spark, tables_dir, "review_store"),
+                            read_table(spark, tables_dir, "load_ledger"), cap)
+
+
 def train_classifier(spark: SparkSession, tables_dir: str, model_path: str | None = None,
                      grid: list[float] = C_GRID) -> TrainingRun | None:
     """Run the whole training job; None (and no model) without training rows."""
-    split, counts = split_training_rows(spark, tables_dir)
+    return train_from_store(spark, read_table(spark, tables_dir, "review_store"),
+                            read_table(spark, tables_dir, "load_ledger"), model_path, grid)
+
+
+def train_from_store(spark: SparkSession, store: DataFrame, ledger: DataFrame, model_path: str | None = None,
+                     grid: list[float] = C_GRID) -> TrainingRun | None:
+    split, counts = split_store_rows(spark, store, ledger)
     split = split.persist()
     sizes = {r["split"]: r["n"] for r in split.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
