@@ -8,7 +8,7 @@ builds vectors: each document's TF-IDF weights are joined to the broadcast
 term table and summed per document, so it runs the same in batch and in
 streaming micro-batches.
 
-scikit-learn style C maps to MLlib's regParam as 1 / (C * sum of weights),
+The inverse regularisation strength C maps to MLlib's regParam as 1 / (C * sum of weights),
 with standardization off and no elastic net, which gives the minimiser of
 C * sum(w * logloss) + |coef|^2 / 2 with an unpenalised intercept.
 """
