@@ -231,3 +231,44 @@ SELECT source_file, row_seq,
          substr({clean('review_title')}, 1, 50)) AS id
 FROM ({DISTINCT_REVIEWS_SQL})
 """
+
+
+# A review dated more than this many days before its file arrived counts as back-filled.
+BACKFILL_DAYS = 90
+
+
+def review_date_lag(review_rows: DataFrame, landing_files: DataFrame) -> DataFrame:
+    """Per loadable file: how far review dates lag the file's arrival.
+
+    Over rows with a parseable review date: lag = whole days from the review
+    day to the arrival day; the minimum, an approximate median (bounded
+    memory per file), the maximum, and the share of rows lagging more than
+    BACKFILL_DAYS. Files with no dated row give nulls and a share of 0.
+    """
+    files = C.loadable_files(landing_files).join(landing_files.select("source_file", "arrived_at"), "source_file")
+    rows = C.parse_dates(C.rows_of_loadable_files(review_rows, landing_files)).where(
+        F.col("review_date").isNotNull())
+    arrived = bounded_broadcast(files.select("source_file", "arrived_at"))
+    lag = rows.join(arrived, "source_file").select(
+        "source_file",
+        F.datediff(F.col("arrived_at").cast("date"), F.col("review_date").cast("date")).alias("lag"),
+    )
+    stats = lag.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("dated_rows"),
+        F.min("lag").alias("min_lag_days"),
+        F.percentile_approx("lag", 0.5, 10_000).alias("median_lag_days"),
+        F.max("lag").alias("max_lag_days"),
+        (F.count_if(F.col("lag") > BACKFILL_DAYS) / F.count(F.lit(1))).alias("share_over_90_days"),
+    )
+    return files.select("source_file", "arrived_at").join(stats, "source_file", "left").select(
+        "source_file", "arrived_at",
+        F.coalesce(F.col("dated_rows"), F.lit(0)).cast("bigint").alias("dated_rows"),
+        "min_lag_days", "median_lag_days", "max_lag_days",
+        F.coalesce(F.col("share_over_90_days"), F.lit(0.0)).alias("share_over_90_days"),
+    )
+
+
+def run_review_date_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lag of review dates behind file arrival, per loadable landed file."""
+    rows, files = _tables(spark, tables_dir, "review_rows", "landing_files")
+    return review_date_lag(rows, files)
