@@ -18,7 +18,7 @@ from opinio.functions.labels import sentiment_label, sentiment_text
 from opinio.functions.text import is_missing, null_if_missing
 from opinio.operators import cleaning as C
 from opinio.operators.sentiment import score_polarity
-from opinio.session import read_table
+from opinio.session import read_table, stage_table
 
 ROW_KEY = ["source_file", "row_seq"]
 
@@ -42,6 +42,11 @@ def scored_reviews(review_rows: DataFrame, landing_files: DataFrame, country_cod
         rows = rows.withColumn(c, null_if_missing(c) if c in rows.columns else F.lit(None).cast("string"))
     rows = C.lookup_country(rows, country_codes)
     rows = C.clean_review_text(C.parse_dates(C.parse_counts(rows)))
+    # Scoring reads the cleaned rows twice (tokens, and the rows the scores
+    # join back to). Writing them once as a Parquet table in the shared
+    # checkpoint folder computes the scan and the dedup shuffle once and cuts
+    # the lineage; both branches then read the same files.
+    rows = stage_table(rows, "etl-cleaned")
     rows = score_polarity(rows, lexicon, ROW_KEY, "full_review", "polarity_score")
     label = sentiment_label("polarity_score")
     rows = rows.withColumn("sentiment_label", label).withColumn("polar", label.isin(0, 1))

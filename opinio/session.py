@@ -74,3 +74,15 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def stage_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` as Parquet under the checkpoint root and read it back.
+
+    Cuts the lineage at a reliable, shared copy: a lost executor re-reads the
+    files instead of recomputing the plan, and a DataFrame used by several
+    branches is computed once.
+    """
+    path = new_work_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
