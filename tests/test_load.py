@@ -71,3 +71,12 @@ def test_fallback_reads_newest_manifest(spark, small_tables_dir):
     assert none.count() == 0
     broken = manifests.withColumn("files", F.array(F.lit("/no/such/file.csv")))
     assert L.training_input(spark, empty, broken).count() == 0
+
+
+def test_change_summary_counts(spark):
+    store = spark.createDataFrame([("a",), ("b",), ("c",)], "id string")
+    incoming = spark.createDataFrame([("b",), ("b",), ("d",), ("e",)], "id string")
+    row = change_summary(store, incoming).first().asDict()
+    assert row == {"inserted": 2, "updated": 1, "untouched": 2, "store_rows_after": 5}
+    empty = change_summary(store, incoming.limit(0)).first().asDict()
+    assert empty == {"inserted": 0, "updated": 0, "untouched": 3, "store_rows_after": 3}
