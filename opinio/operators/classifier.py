@@ -184,8 +184,7 @@ def load(spark: SparkSession, path: str) -> SentimentModel:
         terms = spark.read.parquet(f"{path}/terms").select("term", "index", "df", "idf", "coefficient")
         if meta.get("format") != 1 or not math.isfinite(float(meta["intercept"])):
             raise ValueError("unknown model format")
-        if terms.count() == 0 and meta.get("n_docs", 0) < 0:
-            raise ValueError("empty model")
+        terms.count()  # reads every term file, so a damaged one fails here
     except Exception as exc:
         raise ValueError(f"no readable sentiment model at {path}: {exc}") from exc
     return SentimentModel(terms, float(meta["intercept"]), list(meta["stop_words"]),

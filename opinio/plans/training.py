@@ -15,7 +15,7 @@ import statistics
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opinio.operators import classifier as M
@@ -146,7 +146,7 @@ def trained(spark: SparkSession, tables_dir: str) -> TrainingRun | None:
     return _RUNS[key]
 
 
-def _require(run: TrainingRun | None) -> TrainingRun:
+def require_run(run: TrainingRun | None) -> TrainingRun:
     if run is None:
         raise ValueError("no training rows, so there is no model")
     return run
@@ -166,7 +166,7 @@ def run_train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validated accuracy of each C on the training split."""
-    run = _require(trained(spark, tables_dir))
+    run = require_run(trained(spark, tables_dir))
     return spark.createDataFrame(
         [(r["c"], r["mean_accuracy"], r["std_accuracy"], r["best"]) for r in run.grid],
         "c double, mean_accuracy double, std_accuracy double, best boolean")
@@ -187,7 +187,7 @@ def holdout_report(model: M.SentimentModel, test: DataFrame) -> DataFrame:
 
 def run_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy and per-class metrics of the refitted model on the test split."""
-    run = _require(trained(spark, tables_dir))
+    run = require_run(trained(spark, tables_dir))
     test = run.split.where(F.col("split") == "test")
     return holdout_report(run.model, test)
 
@@ -201,7 +201,7 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_predict_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """POSITIVE/NEGATIVE and confidence for each distinct prediction request."""
-    run = _require(trained(spark, tables_dir))
+    run = require_run(trained(spark, tables_dir))
     model = M.load(spark, run.path)
     pred = M.predict(model, _requests(spark, tables_dir).select("id", "text"))
     return pred.select(F.col("id").alias("request_id"), "sentiment", "confidence")
@@ -209,7 +209,7 @@ def run_predict_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the saved and reloaded model predicts exactly like the fitted one."""
-    run = _require(trained(spark, tables_dir))
+    run = require_run(trained(spark, tables_dir))
     path = new_work_path(spark, "model-copy")
     M.save(run.model, path)
     M.save(run.model, path)  # a second save replaces the first
@@ -234,13 +234,13 @@ def rescore(model: M.SentimentModel, store: DataFrame) -> DataFrame:
 
 def run_rescore_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model and lexicon sentiment of every stored review, side by side."""
-    run = _require(trained(spark, tables_dir))
+    run = require_run(trained(spark, tables_dir))
     return rescore(run.model, read_table(spark, tables_dir, "review_store"))
 
 
 def run_model_lexicon_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country: agreement of model and lexicon labels and positive shares."""
-    run = _require(trained(spark, tables_dir))
+    run = require_run(trained(spark, tables_dir))
     store = read_table(spark, tables_dir, "review_store")
     scored = rescore(run.model, store).join(store.select("id", "country"), "id")
     n = F.count(F.lit(1))
@@ -259,7 +259,6 @@ def top_model_terms(model: M.SentimentModel, k: int = TOP_TERMS) -> DataFrame:
     neg = t.where(F.col("coefficient") < 0).orderBy(F.col("coefficient").asc(), "term").limit(k)
 
     def ranked(df, direction, order):
-        from pyspark.sql import Window
         return df.select(F.lit(direction).alias("direction"),
                          F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                          "term", "coefficient")
@@ -270,7 +269,7 @@ def top_model_terms(model: M.SentimentModel, k: int = TOP_TERMS) -> DataFrame:
 
 def run_top_model_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 strongest positive and negative n-grams of the trained model."""
-    return top_model_terms(_require(trained(spark, tables_dir)).model)
+    return top_model_terms(require_run(trained(spark, tables_dir)).model)
 
 
 def top_terms_by_sentiment(store: DataFrame, stop_words: list[str] | None = None, k: int = TOP_TOKENS) -> DataFrame:
@@ -279,7 +278,6 @@ def top_terms_by_sentiment(store: DataFrame, stop_words: list[str] | None = None
     Token counts are aggregated per (sentiment, token) with partial
     aggregation; the ranking window runs over that aggregate.
     """
-    from pyspark.sql import Window
     docs = store.where(F.col("sentiment_text").isNotNull()).select(
         "id", "sentiment_text", F.col("full_review").alias("text"))
     kept = remove_stop_words(tokenize(docs), stop_words)
