@@ -12,8 +12,8 @@ Two scorers share one tokenizer:
 Tokens are exploded with their neighbours into rows, looked up with
 broadcast hash joins against the lexicon table (whose size is checked), and
 summed per document. Every token keeps its own position. The per-document
-partial sums are combined map-side, so only one row per document crosses the
-shuffle before the scores are joined back to the input rows.
+partial sums are combined map-side, so only one row per document and task
+crosses the shuffle before the scores are joined back to the input rows.
 """
 
 from __future__ import annotations
@@ -281,9 +281,6 @@ def score_polarity(
     `keys` must identify rows of `docs` uniquely. Rows without lexicon hits
     score 0.
     """
-    # One shuffle by key: the per-document sums and the join back to the
-    # documents reuse this partitioning, so no other exchange is planned.
-    docs = docs.repartition(*keys)
     lex = lexicon.select("token", "valence")
     ship = F.broadcast if is_small(lex, MAX_LEXICON_ROWS) else (lambda d: d)
     sides = {k: ship(_lexicon_side(lex, f"_k{k}", f"_v{k}")) for k in range(4)}
@@ -302,7 +299,12 @@ def score_polarity(
     s = F.coalesce(F.col("_sum"), F.lit(0.0))
     emph = excl + quest
     adjusted = F.when(s > 0, s + emph).when(s < 0, s - emph).otherwise(s)
-    return docs.join(sums, keys, "left").withColumn(out, _normalise(adjusted)).drop("_sum", "_hits")
+    # Tokens are exploded where the documents are and summed per document
+    # within each task first, so only per-document partial sums cross the
+    # shuffle; the documents are shuffled once, for this join, and the sums
+    # side is hashed so the documents need no sort.
+    return docs.join(sums.hint("shuffle_hash"), keys, "left").withColumn(out, _normalise(adjusted)).drop(
+        "_sum", "_hits")
 
 
 def score_lexicon_sum(
