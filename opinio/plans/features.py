@@ -14,7 +14,7 @@ from opinio.operators import text_features as T
 from opinio.plans.store_reports import CONSISTENT_TRAINING_ROWS_SQL, consistent_rows, limit_rows
 from opinio.session import read_table
 
-_STOP_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in T.ENGLISH_STOP_WORDS) + "]"
+STOP_WORDS_SQL = _STOP_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in T.ENGLISH_STOP_WORDS) + "]"
 
 
 def store_documents(store: DataFrame) -> DataFrame:

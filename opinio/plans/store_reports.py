@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opinio.functions.labels import rating_target, sentiment_label, sentiment_text
 from opinio.operators.metrics import classification_report, classification_report_sql
 from opinio.operators.sentiment import score_lexicon_sum
-from opinio.session import read_table
+from opinio.session import new_work_path, read_table
 
 
 def _clean_double(c: str):
@@ -317,9 +317,24 @@ def ingest_manifest(ledger: DataFrame) -> DataFrame:
     ).withColumn("file_count", F.size("files").cast("int"))
 
 
+MANIFEST_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
+def write_manifests(manifests: DataFrame, path: str) -> None:
+    """One JSON document per batch under `<path>/batch_id=<n>/`."""
+    manifests.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").option(
+        "timestampNTZFormat", MANIFEST_TIME_FORMAT).json(path)
+
+
 def run_ingest_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Manifest of each committed load batch: time, records and files."""
-    return ingest_manifest(read_table(spark, tables_dir, "load_ledger"))
+    """Manifest of each committed load batch: time, records and files,
+    written as one JSON document per batch and returned as rows."""
+    manifests = ingest_manifest(read_table(spark, tables_dir, "load_ledger"))
+    path = new_work_path(spark, "manifests")
+    write_manifests(manifests, path)
+    schema = "processed_at timestamp_ntz, total_records bigint, files array<string>, file_count int, batch_id bigint"
+    return spark.read.schema(schema).option("timestampNTZFormat", MANIFEST_TIME_FORMAT).json(path).select(
+        "batch_id", "processed_at", "total_records", "files", "file_count")
 
 
 INGEST_MANIFEST_SQL = """

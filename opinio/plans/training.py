@@ -22,6 +22,7 @@ from opinio.operators import classifier as M
 from opinio.operators import sampling
 from opinio.operators.metrics import classification_report
 from opinio.operators.text_features import remove_stop_words, tokenize
+from opinio.plans.features import STOP_WORDS_SQL
 from opinio.plans.load import training_input
 from opinio.plans.store_reports import consistent_rows, ingest_manifest, limit_rows, training_filter_counts
 from opinio.session import new_work_path, read_table
@@ -293,3 +294,21 @@ def top_terms_by_sentiment(store: DataFrame, stop_words: list[str] | None = None
 def run_top_terms_by_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 25 most frequent non-stop-word tokens of positive and negative reviews."""
     return top_terms_by_sentiment(read_table(spark, tables_dir, "review_store"))
+
+
+TOP_TERMS_BY_SENTIMENT_SQL = f"""
+WITH kept AS (
+  SELECT id, sentiment_text,
+    list_filter(regexp_extract_all(lower(coalesce(full_review, '')), '[\\p{{L}}\\p{{N}}_]{{2,}}'),
+                lambda t: NOT list_contains({STOP_WORDS_SQL}, t)) AS tokens
+  FROM review_store WHERE sentiment_text IS NOT NULL
+), occ AS (
+  SELECT sentiment_text, id, unnest(tokens) AS token FROM kept
+), stats AS (
+  SELECT sentiment_text, token, count(*)::BIGINT AS occurrences, count(DISTINCT id)::BIGINT AS docs
+  FROM occ GROUP BY ALL
+)
+SELECT sentiment_text, rank, token, occurrences, docs FROM (
+  SELECT *, row_number() OVER (PARTITION BY sentiment_text ORDER BY occurrences DESC, token)::INTEGER AS rank
+  FROM stats) WHERE rank <= 25
+"""

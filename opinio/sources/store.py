@@ -117,7 +117,8 @@ class ReviewStore:
 
     def write_manifest(self, manifest: DataFrame) -> None:
         """One JSON document per committed batch (see `ingest_manifest`)."""
-        manifest.coalesce(1).write.mode("overwrite").partitionBy("batch_id").json(
+        manifest.repartition("batch_id").write.mode("append").partitionBy("batch_id").option(
+            "timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(
             f"{self.root}/manifests"
         )
 

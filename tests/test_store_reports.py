@@ -1,6 +1,7 @@
 import pytest
 
 from opinio.plans import store_reports as S
+from opinio.plans import training as TR
 from tests.conftest import assert_same_rows, duck_views, sql_table_dirs
 
 CASES = [
@@ -16,6 +17,7 @@ CASES = [
     (S.run_training_filter_counts, S.TRAINING_FILTER_COUNTS_SQL),
     (S.run_loaded_record_total, S.LOADED_RECORD_TOTAL_SQL),
     (S.run_ingest_manifest, S.INGEST_MANIFEST_SQL),
+    (TR.run_top_terms_by_sentiment, TR.TOP_TERMS_BY_SENTIMENT_SQL),
 ]
 
 
