@@ -257,3 +257,16 @@ def ingest_landing_folder(spark: SparkSession, store: ReviewStore, landing: str,
     log.write.mode("overwrite").parquet(f"{store.root}/archive_log/batch_id={batch_id}")
     return spark.read.parquet(f"{store.root}/archive_log/batch_id={batch_id}").select(
         "source_file", "archived_name", "quarantined")
+
+
+# The round trip loses nothing: its rows are the store's rows.
+PROCESSED_CSV_ROUND_TRIP_SQL = (
+    "SELECT id, reviewer_name, country, review_count, review_date, rating, review_title, "
+    "review_text, date_of_experience, full_review, polarity_score, sentiment_label, "
+    "sentiment_text FROM review_store"
+)
+
+# With rows in the store, the training input is the store's training columns.
+SCAN_WITH_FALLBACK_SQL = (
+    "SELECT id, full_review, rating, polarity_score, sentiment_label FROM review_store"
+)

@@ -80,3 +80,10 @@ def test_change_summary_counts(spark):
     assert row == {"inserted": 2, "updated": 1, "untouched": 2, "store_rows_after": 5}
     empty = change_summary(store, incoming.limit(0)).first().asDict()
     assert empty == {"inserted": 0, "updated": 0, "untouched": 3, "store_rows_after": 3}
+
+
+def test_round_trip_and_scan_match_sql(spark, tables_dir):
+    from tests.conftest import assert_same_rows, duck_views
+    con = duck_views(tables_dir)
+    assert_same_rows(L.run_processed_csv_round_trip(spark, tables_dir), con, L.PROCESSED_CSV_ROUND_TRIP_SQL)
+    assert_same_rows(L.run_scan_with_fallback(spark, tables_dir), con, L.SCAN_WITH_FALLBACK_SQL)
