@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opinio.functions.labels import rating_target, sentiment_label, sentiment_text
+from opinio.operators.joins import bounded_broadcast
 from opinio.operators.metrics import classification_report, classification_report_sql
 from opinio.operators.sentiment import score_lexicon_sum
 from opinio.session import new_work_path, read_table
@@ -187,14 +188,35 @@ FROM review_store r LEFT JOIN s USING (id)
 """
 
 
-def limit_rows(store: DataFrame, n: int = 50_000) -> DataFrame:
-    """The `n` rows with the smallest id (all rows when n is 0).
+# Leading characters of the id that form the buckets of `smallest_by_id`.
+ID_BUCKET_CHARS = 4
+
+
+def smallest_by_id(df: DataFrame, n: int) -> DataFrame:
+    """The `n` rows with the smallest id (code-point order), exactly.
 
-    The cap is an ordered top-k (TakeOrderedAndProject), so each task keeps
-    only its own n smallest ids before the merge.
+    Rows are counted per id prefix (a small aggregate); the cumulative count
+    of the earlier prefixes tells which buckets lie wholly inside the first n
+    and which one is cut, and only rows there are ranked, within their bucket.
+    No task ever merges n rows from every partition.
     """
+    keyed = df.withColumn("_b", F.substring("id", 1, ID_BUCKET_CHARS))
+    sizes = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_nb"))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per prefix: at most 16^ID_BUCKET_CHARS rows for hexadecimal ids.
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_nb").over(before), F.lit(0))).where(F.col("_off") < n)
+    inside = keyed.join(bounded_broadcast(offsets.select("_b", "_off", "_nb")), "_b", "inner")
+    whole = inside.where(F.col("_off") + F.col("_nb") <= n)
+    cut = inside.where(F.col("_off") + F.col("_nb") > n)
+    ranked = cut.withColumn("_r", F.row_number().over(Window.partitionBy("_b").orderBy("id"))).where(
+        F.col("_off") + F.col("_r") <= n).drop("_r")
+    return whole.unionByName(ranked).drop("_b", "_off", "_nb")
+
+
+def limit_rows(store: DataFrame, n: int = 50_000) -> DataFrame:
+    """The `n` rows with the smallest id (all rows when n is 0)."""
     cols = store.select("id", "full_review", "rating", "polarity_score", "sentiment_label")
-    return cols if n == 0 else cols.orderBy("id").limit(n)
+    return cols if n == 0 else smallest_by_id(cols, n)
 
 
 def run_limit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -119,3 +119,12 @@ def test_class_weights(spark):
     rows = spark.createDataFrame([(1,), (1,), (1,), (0,)], "target int")
     got = {r["target"]: r["weight"] for r in sampling.balanced_class_weights(rows).collect()}
     assert got[1] == pytest.approx(2 / 3) and got[0] == pytest.approx(2.0)
+
+
+def test_smallest_by_id_is_exact(spark):
+    from opinio.plans.store_reports import smallest_by_id
+    ids = [f"{i:05x}" for i in range(0, 3000, 7)] + ["a", "ab", "", "zz", "0"]
+    df = spark.createDataFrame([(i,) for i in ids], "id string").repartition(5)
+    for n in (1, 10, 100, 400, 431, 5000):
+        got = sorted(r["id"] for r in smallest_by_id(df, n).collect())
+        assert got == sorted(ids)[:n]
