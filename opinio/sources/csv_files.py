@@ -10,12 +10,14 @@ the line position within a file is the order in which that task reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opinio.functions.text import null_if_missing
 from opinio.operators.cleaning import RAW_COLUMNS
+from opinio.operators.joins import bounded_broadcast
+from opinio.session import stage_table
 
 # Header name -> raw column; 'country' is accepted where 'Country' is absent.
 HEADER_TO_COLUMN = {v: k for k, v in RAW_COLUMNS.items()}
@@ -77,10 +79,15 @@ def scan_landed_csv(spark: SparkSession, folder: str, files: DataFrame,
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    # A file is read by a single task, so this window adds no skew beyond the
-    # scan's own: each file's rows are numbered in read order.
-    w = Window.partitionBy("source_file").orderBy("_mono")
-    rows = rows.withColumn("row_seq", (F.row_number().over(w) - 1).cast("bigint")).drop("_mono")
+    # A multi-line CSV file is read whole by one task, so the ids a task
+    # assigns are consecutive within each file. The parsed rows are written
+    # once; each file's first id comes from a small aggregate and is joined
+    # back by broadcast, so no row is shuffled and no file lands on a single
+    # reducer.
+    staged = stage_table(rows, "landed-rows")
+    starts = staged.groupBy("source_file").agg(F.min("_mono").alias("_start"))
+    rows = staged.join(bounded_broadcast(starts), "source_file", "inner").withColumn(
+        "row_seq", (F.col("_mono") - F.col("_start")).cast("bigint"))
     return rows.select("source_file", "row_seq", *[null_if_missing(c).alias(c) for c in RAW_COLUMNS])
 
 
