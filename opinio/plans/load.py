@@ -270,3 +270,39 @@ PROCESSED_CSV_ROUND_TRIP_SQL = (
 SCAN_WITH_FALLBACK_SQL = (
     "SELECT id, full_review, rating, polarity_score, sentiment_label FROM review_store"
 )
+
+
+def rescraped_reviews(processed: DataFrame, store: DataFrame) -> DataFrame:
+    """Per file: processed reviews, those whose id is already stored, how many
+    of those would change a stored value, and new ids.
+
+    The stored rows are narrowed to the batch's ids with a bounded broadcast
+    semi-join before the comparison join, so the store is scanned, not shuffled.
+    """
+    from opinio.operators.upsert import MAX_BROADCAST_IDS
+
+    incoming = conform_store_rows(processed, keep=["source_file"])
+    ids = bounded_broadcast(incoming.select("id").distinct(), MAX_BROADCAST_IDS)
+    stored = store.select(*STORE_COLUMNS).join(ids, "id", "left_semi")
+    stored = stored.select(F.col("id"), F.lit(True).alias("_stored"),
+                           *[F.col(c).alias(f"_s_{c}") for c in STORE_COLUMNS if c != "id"])
+    joined = incoming.join(stored, "id", "left")
+    differs = None
+    for c in STORE_COLUMNS:
+        if c == "id":
+            continue
+        d = ~F.col(c).eqNullSafe(F.col(f"_s_{c}"))
+        differs = d if differs is None else differs | d
+    present = F.col("_stored").isNotNull()
+    return joined.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("processed"),
+        F.count_if(present).alias("already_stored"),
+        F.count_if(present & differs).alias("changed"),
+        F.count_if(~present).alias("new_ids"),
+    )
+
+
+def run_rescraped_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loadable file: reviews already in the store and how many would change it."""
+    rows, files, codes, lexicon = _inputs(spark, tables_dir)
+    return rescraped_reviews(review_etl(rows, files, codes, lexicon), read_table(spark, tables_dir, "review_store"))

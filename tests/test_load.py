@@ -87,3 +87,39 @@ def test_round_trip_and_scan_match_sql(spark, tables_dir):
     con = duck_views(tables_dir)
     assert_same_rows(L.run_processed_csv_round_trip(spark, tables_dir), con, L.PROCESSED_CSV_ROUND_TRIP_SQL)
     assert_same_rows(L.run_scan_with_fallback(spark, tables_dir), con, L.SCAN_WITH_FALLBACK_SQL)
+
+
+def test_rescraped_reviews_against_pandas(spark, small_tables_dir):
+    import math
+
+    d = small_tables_dir
+    rows, files, codes, lexicon = _inputs(spark, d)
+    processed = review_etl(rows, files, codes, lexicon)
+    store = read_table(spark, d, "review_store")
+    got = {r["source_file"]: r.asDict() for r in L.rescraped_reviews(processed, store).collect()}
+    from opinio.operators.upsert import conform_store_rows
+    inc = conform_store_rows(processed, keep=["source_file"]).toPandas()
+    st = store.select(*STORE_COLUMNS).toPandas().set_index("id")
+
+    def same(a, b):
+        if a is None or (isinstance(a, float) and math.isnan(a)):
+            return b is None or (isinstance(b, float) and math.isnan(b))
+        return a == b
+
+    for f, grp in inc.groupby("source_file"):
+        present = [r for _, r in grp.iterrows() if r["id"] in st.index]
+        changed = sum(1 for r in present
+                      if not all(same(None if _na(r[c]) else r[c], None if _na(st.loc[r["id"], c]) else st.loc[r["id"], c])
+                                 for c in STORE_COLUMNS if c != "id"))
+        assert got[f]["processed"] == len(grp)
+        assert got[f]["already_stored"] == len(present)
+        assert got[f]["changed"] == changed
+        assert got[f]["new_ids"] == len(grp) - len(present)
+
+
+def _na(v):
+    import pandas as pd
+    try:
+        return bool(pd.isna(v))
+    except (TypeError, ValueError):
+        return False
