@@ -17,9 +17,7 @@ def review_id(raw_name, rating, review_date, clean_title) -> Column:
     country and time of day do not enter, so different reviews can share a key.
     """
     name = F.coalesce(null_if_missing(as_column(raw_name)), F.lit("nan"))
-    day = F.coalesce(
-        F.date_format(as_column(review_date), "yyyy-MM-dd"), F.lit("NaT")
-    )
+    day = F.coalesce(as_column(review_date).cast("date").cast("string"), F.lit("NaT"))
     title = F.coalesce(F.substring(as_column(clean_title), 1, 50), F.lit(""))
     rating_text = F.coalesce(as_column(rating).cast("string"), F.lit(""))
     return F.sha2(F.concat_ws("|", name, rating_text, day, title), 256)
