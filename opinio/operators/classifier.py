@@ -113,8 +113,11 @@ def prepare(rows: DataFrame, stop_words: list[str] | None = None,
     return PreparedFit(data, idf, n_docs, float(total_weight), stop)
 
 
-def fit_prepared(prep: PreparedFit, c: float) -> SentimentModel:
-    """Logistic regression with inverse regularisation strength `c`."""
+def fit_prepared(prep: PreparedFit, c: float, cache_terms: bool = True) -> SentimentModel:
+    """Logistic regression with inverse regularisation strength `c`.
+
+    `cache_terms` keeps the model's term table cached; a model used once
+    (a cross-validation fold) does not need it."""
     spark = prep.data.sparkSession
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", weightCol="_w",
@@ -126,8 +129,9 @@ def fit_prepared(prep: PreparedFit, c: float) -> SentimentModel:
     # At most max_terms coefficients come back to the driver.
     coef_df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(coef)], "index int, coefficient double")
     terms = prep.idf.join(coef_df, "index", "inner").select("term", "index", "df", "idf", "coefficient")
-    terms = terms.persist()
-    terms.count()
+    if cache_terms:
+        terms = terms.persist()
+        terms.count()
     return SentimentModel(terms, float(lr_model.intercept), prep.stop_words, c, prep.n_docs)
 
 

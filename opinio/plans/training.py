@@ -25,7 +25,7 @@ from opinio.operators.text_features import remove_stop_words, tokenize
 from opinio.plans.features import STOP_WORDS_SQL
 from opinio.plans.load import training_input
 from opinio.plans.store_reports import consistent_rows, ingest_manifest, limit_rows, training_filter_counts
-from opinio.session import new_work_path, read_table
+from opinio.session import new_work_path, read_table, stage_table
 
 C_GRID = [0.01, 0.1, 0.5, 1.0, 5.0]
 TOP_TERMS = 20
@@ -58,7 +58,7 @@ def grid_search(train: DataFrame, grid: list[float] = C_GRID, n_folds: int = sam
 
     def fit_one(task):
         f, i = task
-        return f, i, accuracy(M.fit_prepared(preps[f], grid[i]), held[f])
+        return f, i, accuracy(M.fit_prepared(preps[f], grid[i], cache_terms=False), held[f])
 
     tasks = [(f, i) for i in range(len(grid)) for f in range(n_folds)]
     scores: dict[tuple[int, int], float] = {}
@@ -100,7 +100,10 @@ def split_store_rows(spark: SparkSession, store: DataFrame, ledger: DataFrame,
     """Training input (store, or newest manifest when it is empty), capped in id
     order, filtered to consistent rows and split; plus the filter counts."""
     loaded = limit_rows(training_input(spark, store, ingest_manifest(ledger)), cap)
-    split = sampling.stratified_split(consistent_rows(loaded))
+    # The capped, labelled split is written once (at most `cap` rows): every
+    # fold and fit then reads that table instead of re-planning the cap,
+    # filter and split, and lost executors re-read it instead of recomputing.
+    split = stage_table(sampling.stratified_split(consistent_rows(loaded)), "training-split")
     return split, training_filter_counts(loaded)
 
 
@@ -126,7 +129,7 @@ def train_from_store(spark: SparkSession, store: DataFrame, ledger: DataFrame, m
         return None
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
-    results = grid_search(sampling.stratified_folds(train), grid)
+    results = grid_search(stage_table(sampling.stratified_folds(train), "training-folds"), grid)
     best = next(r for r in results if r["best"])
     model = M.fit(train, best["c"])
     path = model_path or new_work_path(spark, "sentiment-model")
