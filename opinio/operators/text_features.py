@@ -103,17 +103,10 @@ def vocabulary(
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def idf_table(vocab: DataFrame, n_docs) -> DataFrame:
-    """(term, df, idf) with idf = 1 + ln((1 + n) / (1 + df)).
-
-    `n_docs` is an int or a one-row DataFrame with column `n`.
-    """
-    if isinstance(n_docs, DataFrame):
-        v = vocab.crossJoin(F.broadcast(n_docs.select(F.col("n").alias("_n"))))
-        n = F.col("_n")
-    else:
-        v, n = vocab, F.lit(int(n_docs))
-    return v.select(
+def idf_table(vocab: DataFrame, n_docs: int) -> DataFrame:
+    """(term, df, idf[, rank]) with idf = 1 + ln((1 + n) / (1 + df)), n documents."""
+    n = F.lit(int(n_docs))
+    return vocab.select(
         "term", "df", (F.lit(1.0) + F.log((n + 1) / (F.col("df") + 1))).alias("idf"),
         *[c for c in ("rank",) if c in vocab.columns],
     )
@@ -134,8 +127,3 @@ def tfidf(grams: DataFrame, idf: DataFrame, col: str = "grams") -> DataFrame:
     )
     norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy("id")))
     return raw.select("id", "term", "tf", (F.col("_raw") / norm).alias("weight"))
-
-
-def n_documents(docs: DataFrame) -> DataFrame:
-    """One-row DataFrame `n` = number of documents."""
-    return docs.agg(F.count(F.lit(1)).alias("n"))

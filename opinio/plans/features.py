@@ -105,7 +105,7 @@ ORDER BY total DESC, term LIMIT 10000
 def run_idf_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inverse document frequency of each vocabulary term over the fitting set."""
     grams = fitting_grams(spark, tables_dir)
-    return T.idf_table(T.vocabulary(grams), T.n_documents(grams)).select("term", "df", "idf")
+    return T.idf_table(T.vocabulary(grams), grams.count()).select("term", "df", "idf")
 
 
 IDF_TABLE_SQL = f"""
@@ -118,7 +118,7 @@ FROM ({VOCABULARY_SQL})
 def run_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sublinear, L2-normalised TF-IDF weights of the fitting set's reviews."""
     grams = fitting_grams(spark, tables_dir)
-    idf = T.idf_table(T.vocabulary(grams), T.n_documents(grams))
+    idf = T.idf_table(T.vocabulary(grams), grams.count())
     return T.tfidf(grams, idf)
 
 
