@@ -31,3 +31,19 @@ def test_merge_properties(spark, store, batch):
     assert all(got[i] == v for i, v in store.items() if i not in batch)
     again = merge_into_store(merged, b).select(*STORE_COLUMNS)
     assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
+
+
+text = st.text(alphabet=st.sampled_from(list("ab é\t\n\r\x0b\x0c\x1c\x85\xa0  　N/A")), max_size=30)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(text, min_size=1, max_size=20))
+def test_clean_text_properties(spark, values):
+    from opinio.functions.text import clean_text
+
+    df = spark.createDataFrame([(v,) for v in values], "x string")
+    once = [r[0] for r in df.select(clean_text("x").alias("x")).collect()]
+    twice = [r[0] for r in spark.createDataFrame([(v,) for v in once], "x string")
+             .select(clean_text("x")).collect()]
+    assert once == twice
+    assert all("  " not in v and v == v.strip(" ") for v in once)
