@@ -25,24 +25,28 @@ from opinio.session import read_table, stage_table
 
 TRAINING_ROWS = 20_000  # labelled documents that a model is fitted on, at most
 _WORD = re.compile(r"[^\W_]+")
-_STEM = 4  # letters of a word that count, so that inflected forms share their evidence
-_PRIOR = 0.02  # prior counts as a share of a word's own
-_SURE = 3.0  # standard errors by which a word's log-odds must differ from 0
+_STEM = 4  # letters of the stem that speaks for words not known by themselves
+_PRIOR = 0.05  # prior counts as a share of a word's own
+_SURE = 2.6  # standard errors by which a word's log-odds must differ from 0
 _MARGIN = 1.0  # taken off every word's score, so that plain text scores below 0 and segments end
 _CERTAIN = 30.0  # surprise beyond which nothing more is learnt
 _MOST_WORDS = 50_000  # size bound of the model that tasks receive
 _SPANS = "array<struct<first_word:int,last_word:int,score:double>>"
 
 
-def stems(text: str) -> list[str]:
-    return [w[:_STEM] for w in _WORD.findall(text.lower())]
+def words_of(text: str) -> list[str]:
+    return _WORD.findall(text.lower())
+
+
+def stem(word: str) -> str:
+    return word[:_STEM] + "*"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Word scores, the extreme-value rate and the final curve."""
 
-    weights: dict[str, float]
+    weights: dict[str, float]  # of words and of stems
     neutral: float
     rate: float
     intercept: float
@@ -52,7 +56,8 @@ class ToxicityModel:
         """All maximal scoring segments: first word, last word, score."""
         if not words:
             return []
-        scores = np.array([self.weights.get(w, self.neutral) for w in words])
+        known, neutral = self.weights.get, self.neutral
+        scores = np.array([known(w) or known(w[:_STEM] + "*", neutral) for w in words])
         after = np.cumsum(scores)
         # Candidates in order, each with the running total before and after it.
         found: list[tuple[int, int, float, float]] = []
@@ -123,7 +128,8 @@ def fit_toxicity(
         totals = Counter[str](), Counter[str]()
         for batch in batches:
             for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
-                totals[toxic].update(set(stems(text.as_py())))  # once, however often a text repeats it
+                words = set(words_of(text.as_py()))  # once, however often a text repeats them
+                totals[toxic].update(words | {stem(w) for w in words})
         words = list(totals[0] | totals[1])
         yield pa.RecordBatch.from_arrays(
             [pa.array(words, pa.string()), *[pa.array([t[w] for w in words], pa.int64()) for t in totals]],
@@ -168,7 +174,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
         for batch in batches:
             surprises, passages = [], []
             for text in batch.column(1):
-                words = stems(text.as_py() or "")
+                words = words_of(text.as_py() or "")
                 found = model.segments(words)
                 surprises.append(model.surprise(max((s for *_, s in found), default=0.0), len(words)))
                 passages.append([
