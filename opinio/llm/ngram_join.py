@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opinio.llm.components import connected_components
@@ -30,6 +30,7 @@ from opinio.operators.joins import bounded_broadcast
 from opinio.session import read_table, stage_table
 
 _PERCENT = 75
+_SAMPLES = 8
 
 
 def _shared_shingles(docs: DataFrame) -> DataFrame:
@@ -142,6 +143,16 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _mixed_lists(postings: DataFrame, links: DataFrame) -> DataFrame:
+    """The postings of tokens that several components share, with the component that most of them belong to."""
+    placed = postings.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id")
+    )
+    members = placed.groupBy("token", "component").agg(F.count("*").alias("n"))
+    mixed = members.groupBy("token").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("kinds")).where("kinds > 1")
+    return stage_table(placed.join(mixed, "token").select("token", "id", "size", "component", "largest"), "shingle-lists")
+
+
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The near-duplicate component of every document.
 
@@ -181,12 +192,19 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         postings.join(hubs, "token").where(F.col("id") != F.col("a")).select("a", F.col("id").alias("b")).distinct(), sets
     )
     links = stage_table(near, "shingle-links")
-    placed = postings.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id")
+    lists = _mixed_lists(postings, links)
+
+    # Strays are first compared with a few members of the component that holds most of their list.
+    order = Window.partitionBy("component").orderBy(F.xxhash64("id"), "id")
+    samples = (
+        lists.select("id", "component").distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= _SAMPLES)
+        .select(F.col("component").alias("largest"), F.col("id").alias("x"))
     )
-    members = placed.groupBy("token", "component").agg(F.count("*").alias("n"))
-    mixed = members.groupBy("token").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("kinds")).where("kinds > 1")
-    lists = stage_table(placed.join(mixed, "token").select("token", "id", "size", "component", "largest"), "shingle-lists")
+    tries = lists.where("component != largest").select("id", "largest").distinct().join(samples, "largest")
+    links = stage_table(
+        links.union(_verified(tries.select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")), sets)), "shingle-links"
+    )
+    lists = _mixed_lists(postings, links)
     strays = lists.where("component != largest").select("token", F.col("id").alias("x"), F.col("size").alias("size_x"), F.col("component").alias("component_x"))
     open_pairs = (
         strays.join(lists, "token").where("component != component_x")
