@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,17 @@ def rank_array_encoder(vocabulary: Vocabulary) -> Callable[[str], list[int]]:
     return encode
 
 
+@lru_cache(maxsize=1)  # a worker process keeps its words from task to task
+def own_encoder(path: str) -> TextEncoder:
+    vocabulary = Vocabulary(path)
+    return TextEncoder(vocabulary, rank_array_encoder(vocabulary))
+
+
+@lru_cache(maxsize=1)
+def token_bytes(path: str) -> list[bytes]:
+    return Vocabulary(path).token_bytes()
+
+
 def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every whole text.
 
@@ -57,8 +69,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(tokenizer)
-        encoder = TextEncoder(vocabulary, rank_array_encoder(vocabulary))
+        encoder = own_encoder(tokenizer)
         for batch in batches:
             ids = [encoder(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
@@ -78,8 +89,8 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup = Vocabulary(tokenizer).token_bytes().__getitem__
-        size = len(Vocabulary(tokenizer).token_bytes())
+        table = token_bytes(tokenizer)
+        lookup, size = table.__getitem__, len(table)
         for batch in batches:
             texts = []
             for value in batch.column("ids"):

@@ -12,6 +12,7 @@ import json
 import re
 import struct
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 
 import regex
 
@@ -21,7 +22,7 @@ PIECES = regex.compile(
 # A space beside other white space may belong to a longer piece.
 _RUN_OF_SPACE = re.compile(r"\s (?:\s|\Z)")
 _PLAIN_SPACE = re.compile(r"(?<=\S) (?=\S)")
-REMEMBERED = 400_000  # entries a task keeps before it starts afresh; bounds memory only
+REMEMBERED = 700_000  # entries kept before starting afresh; bounds memory only
 
 
 def byte_letters() -> list[str]:
@@ -104,6 +105,7 @@ def pack_ids(ids: Iterable[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+@lru_cache(maxsize=1)  # a worker process keeps its words from task to task
 def library_encoder(path: str) -> TextEncoder:
     """An encoder whose merges are done by the `tokenizers` library."""
     from tokenizers import Tokenizer
