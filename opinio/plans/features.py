@@ -21,9 +21,9 @@ def store_documents(store: DataFrame) -> DataFrame:
     return store.select("id", F.col("full_review").alias("text"))
 
 
-def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Consistent training rows (id, text, target) of the store."""
-    return consistent_rows(limit_rows(read_table(spark, tables_dir, "review_store")))
+def training_rows(spark: SparkSession, tables_dir: str, cap: int = 50_000) -> DataFrame:
+    """Consistent training rows (id, text, target) among the store's first `cap` rows (0: all)."""
+    return consistent_rows(limit_rows(read_table(spark, tables_dir, "review_store"), cap))
 
 
 def grams_of(docs: DataFrame, stop_words: list[str] | None = None) -> DataFrame:

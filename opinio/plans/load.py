@@ -9,6 +9,8 @@ that lists only committed files.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,13 @@ from opinio.plans.etl import PROCESSED_COLUMNS, review_etl
 from opinio.plans.raw_rows import pending_files
 from opinio.plans.store_reports import ingest_manifest
 from opinio.session import new_work_path, path_exists, read_table
-from opinio.sources.csv_files import read_quoted_csv, write_quoted_csv
+from opinio.sources.csv_files import (
+    decoded_name,
+    read_quoted_csv,
+    read_quoted_text,
+    scan_readable_csv,
+    write_quoted_csv,
+)
 from opinio.sources.store import STORE_COLUMNS, ReviewStore, now_wall_clock
 
 PROCESSED_SCHEMA = T.StructType([
@@ -76,7 +84,8 @@ def read_processed(spark: SparkSession, paths) -> DataFrame:
     fields = T.StructType([f for f in PROCESSED_SCHEMA.fields if f.name != "source_file"])
     df = read_quoted_csv(spark, paths, fields)
     name = F.regexp_extract(F.col("_metadata.file_path"), "source_file=([^/]+)/[^/]+$", 1)
-    return df.withColumn("source_file", name).select(*PROCESSED_COLUMNS)
+    # The folder name is escaped once as a partition value and once as part of a path.
+    return df.withColumn("source_file", decoded_name(decoded_name(name))).select(*PROCESSED_COLUMNS)
 
 
 def incoming_rows(processed: DataFrame, landing_files: DataFrame) -> DataFrame:
@@ -87,15 +96,27 @@ def incoming_rows(processed: DataFrame, landing_files: DataFrame) -> DataFrame:
     return conform_store_rows(latest_per_id(ordered, ["arrived_at", "source_file"]))
 
 
+# Batches of streams have ids from here on, so that they never meet those of batch jobs.
+STREAM_BATCH_BASE = 1 << 60
+
+
 def next_batch_id(ledger: DataFrame) -> int:
-    top = ledger.agg(F.max("batch_id")).first()[0]
+    top = ledger.where(F.col("batch_id") < STREAM_BATCH_BASE).agg(F.max("batch_id")).first()[0]
     return int(top or 0) + 1
 
 
 def load_batch(spark: SparkSession, store: ReviewStore, processed: DataFrame,
-               landing_files: DataFrame, files: list[str], batch_id: int) -> LoadResult:
-    """Load one batch of processed reviews of `files` into `store`."""
-    root = f"{store.root}/processed/batch_id={batch_id}"
+               landing_files: DataFrame, files: list[str], batch_id: int, failed: Sequence[str] = (),
+               before_commit: Callable[[LoadResult], None] | None = None) -> LoadResult:
+    """Load one batch of processed reviews of `files` into `store`.
+
+    The ledger rows are written last: a batch stopped at any earlier step is
+    done again from the start, into folders of its own, and merges the same
+    rows. `failed` files get a row of that status and stay pending.
+    `before_commit` runs once the store has the rows; it must bear repeating.
+    """
+    store.begin_batch(batch_id)
+    root = f"{store.root}/processed/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
     written = write_processed(processed, root)
     incoming = incoming_rows(written, landing_files)
     version = store.publish(merge_into_store(store.read(), incoming))
@@ -103,13 +124,16 @@ def load_batch(spark: SparkSession, store: ReviewStore, processed: DataFrame,
     per_file = {r["source_file"]: r["n"] for r in
                 written.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()}
     ledger_rows = [(f, processed_path(root, f), int(per_file.get(f, 0)), committed_at, "loaded")
-                   for f in sorted(files)]
+                   for f in sorted(files)] + [(f, "", 0, committed_at, "failed") for f in sorted(failed)]
     ledger_df = spark.createDataFrame(
         ledger_rows, "raw_file string, processed_file string, records bigint, "
                      "committed_at timestamp_ntz, status string")
-    store.record_batch(batch_id, ledger_df)
+    result = LoadResult(batch_id, version, sum(per_file.values()), sorted(files), root)
+    if before_commit is not None:
+        before_commit(result)
     store.write_manifest(ingest_manifest(ledger_df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))))
-    return LoadResult(batch_id, version, sum(per_file.values()), sorted(files), root)
+    store.record_batch(batch_id, ledger_df)
+    return result
 
 
 def _inputs(spark, tables_dir):
@@ -178,13 +202,13 @@ def training_input(spark: SparkSession, store: DataFrame, manifests: DataFrame)
     processed files when the store is empty.
 
     Missing or unreadable listed files are skipped; no manifest, an empty
-    list or no readable file gives no rows.
+    list or no readable file gives no rows. Columns are found by their header
+    names: those a file lacks are null, as is text where a number belongs.
     """
-    cols = ["id", "full_review", "rating", "polarity_score", "sentiment_label"]
+    cols = {"id": "string", "full_review": "string", "rating": "int", "polarity_score": "double", "sentiment_label": "int"}
     if not store.isEmpty():
         return store.select(*cols)
-    empty = spark.createDataFrame([], "id string, full_review string, rating int, "
-                                      "polarity_score double, sentiment_label int")
+    empty = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in cols.items()))
     newest = manifests.orderBy(F.col("processed_at").desc(), F.col("batch_id").desc()).limit(1).collect()
     if not newest:
         return empty
@@ -193,11 +217,12 @@ def training_input(spark: SparkSession, store: DataFrame, manifests: DataFrame)
         if not path_exists(spark, path):
             continue
         try:
-            df = read_processed(spark, path)
-            df.limit(1).collect()
+            df = read_quoted_text(spark, path)
         except Exception:
             continue
-        frames.append(df.select(*cols))
+        frames.append(df.select(*[
+            (F.col(c) if c in df.columns else F.lit(None)).try_cast(t).alias(c) for c, t in cols.items()
+        ]))
     out = empty
     for f in frames:
         out = out.unionByName(f, allowMissingColumns=True)
@@ -231,10 +256,11 @@ def ingest_landing_folder(spark: SparkSession, store: ReviewStore, landing: str,
     Pending loadable files are scanned leniently, cleaned, scored and merged;
     loaded and quarantined files are then moved to `archive` under
     'yyyyMMdd_HHmmss_' names, and the archive time is recorded next to the
-    ledger. A failed load raises before anything is archived, so its files
-    stay in the landing folder. Returns (source_file, archived_name, quarantined).
+    ledger. A file that cannot be read is recorded as failed, stays in the
+    landing folder and is tried again next time. Files that an earlier run
+    loaded into `store` but did not get to archive are archived as well.
+    Returns (source_file, archived_name, quarantined).
     """
-    from opinio.sources.csv_files import scan_landed_csv
     from opinio.sources.landing import archive_files, catalog_for, list_folder
 
     present = [n for n in list_folder(spark, landing) if n.endswith(".csv")]
@@ -246,11 +272,14 @@ def ingest_landing_folder(spark: SparkSession, store: ReviewStore, landing: str,
     loadable = sorted(n for n, s in rows.items() if s == "ok")
     quarantined = sorted(n for n, s in rows.items() if s != "ok")
     batch_id = next_batch_id(ledger)
+    done = {r["raw_file"] for r in catalog_for(store.ledger().where("status = 'loaded'").withColumnRenamed("raw_file", "source_file"), present)
+            .withColumnRenamed("source_file", "raw_file").select("raw_file").distinct().collect()}
     if loadable:
-        raw = scan_landed_csv(spark, landing, catalog_for(files, loadable))
-        load_batch(spark, store, review_etl(raw, files, country_codes, lexicon), files, loadable, batch_id)
+        raw, failed = scan_readable_csv(spark, landing, catalog_for(files, loadable))
+        loadable = [n for n in loadable if n not in failed]
+        load_batch(spark, store, review_etl(raw, files, country_codes, lexicon), files, loadable, batch_id, failed)
     at = now_wall_clock()
-    moved = archive_files(spark, landing, archive, loadable + quarantined, at)
+    moved = archive_files(spark, landing, archive, sorted({*loadable, *quarantined, *done}), at)
     log = spark.createDataFrame(
         [(n, a, at, n in quarantined) for n, a in moved],
         "source_file string, archived_name string, archived_at timestamp_ntz, quarantined boolean")

@@ -120,8 +120,9 @@ def train_classifier(spark: SparkSession, tables_dir: str, model_path: str | Non
 
 
 def train_from_store(spark: SparkSession, store: DataFrame, ledger: DataFrame, model_path: str | None = None,
-                     grid: list[float] = C_GRID) -> TrainingRun | None:
-    split, counts = split_store_rows(spark, store, ledger)
+                     grid: list[float] = C_GRID, cap: int = 50_000) -> TrainingRun | None:
+    """Tune, fit, evaluate and save a classifier on the store's first `cap` rows (0: all)."""
+    split, counts = split_store_rows(spark, store, ledger, cap)
     split = split.persist()
     sizes = {r["split"]: r["n"] for r in split.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:

@@ -10,7 +10,7 @@ the line position within a file is the order in which that task reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,7 @@ from opinio.session import stage_table
 HEADER_TO_COLUMN = {v: k for k, v in RAW_COLUMNS.items()}
 RAW_OUTPUT = ["source_file", "row_seq", *RAW_COLUMNS]
 OVERFLOW = "_overflow"
+RAW_LINE = "_corrupt_record"  # Spark fills it where a line has another number of fields than the schema
 LATIN1 = "ISO-8859-1"
 # How a null field is written to processed CSV, so that null and '' differ.
 NULL_MARKER = "\\N"
@@ -31,7 +32,23 @@ NULL_MARKER = "\\N"
 def header_schema(header: list[str]) -> T.StructType:
     """Positional string schema for a header, with unique field names."""
     fields = [T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))]
-    return T.StructType(fields + [T.StructField(OVERFLOW, T.StringType())])
+    return T.StructType(fields + [T.StructField(OVERFLOW, T.StringType()), T.StructField(RAW_LINE, T.StringType())])
+
+
+def decoded_name(name: Column) -> Column:
+    """A file name as it was given, from its form in a path."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
+def _to_skip(fields: int) -> Column:
+    """Whether a line has more fields than the header, or a quote that no quoted field accounts for.
+
+    A line with exactly one field too many has the schema's width, so Spark
+    keeps no raw text of it; a short line has raw text with few separators.
+    """
+    bare = F.regexp_replace(RAW_LINE, r'"(?:[^"]|"")*"', "")
+    long = F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) >= fields
+    return F.col(RAW_LINE).isNull() | long | bare.contains('"')
 
 
 def _to_raw_columns(df: DataFrame, header: list[str]) -> DataFrame:
@@ -43,7 +60,7 @@ def _to_raw_columns(df: DataFrame, header: list[str]) -> DataFrame:
         if col and col not in chosen:
             chosen[col] = F.col(f"_c{i}")
     return df.select(
-        "source_file", "_mono",
+        "source_file", "_mono", "_skip",
         *[(chosen[c] if c in chosen else F.lit(None).cast("string")).alias(c) for c in RAW_COLUMNS],
     )
 
@@ -68,9 +85,9 @@ def scan_landed_csv(spark: SparkSession, folder: str, files: DataFrame,
             .options(header=True, multiLine=True, quote='"', escape='"', encoding=encoding,
                      mode="PERMISSIVE", enforceSchema=True)
             .csv(paths)
-            .withColumn("source_file", F.col("_metadata.file_name"))
+            .withColumn("source_file", decoded_name(F.col("_metadata.file_name")))
             .withColumn("_mono", F.monotonically_increasing_id())
-            .where(F.col(OVERFLOW).isNull())
+            .withColumn("_skip", _to_skip(len(header)))
         )
         parts.append(_to_raw_columns(raw, header))
     if not parts:
@@ -86,19 +103,41 @@ def scan_landed_csv(spark: SparkSession, folder: str, files: DataFrame,
     # reducer.
     staged = stage_table(rows, "landed-rows")
     starts = staged.groupBy("source_file").agg(F.min("_mono").alias("_start"))
-    rows = staged.join(bounded_broadcast(starts), "source_file", "inner").withColumn(
+    rows = staged.where(~F.col("_skip")).join(bounded_broadcast(starts), "source_file", "inner").withColumn(
         "row_seq", (F.col("_mono") - F.col("_start")).cast("bigint"))
     return rows.select("source_file", "row_seq", *[null_if_missing(c).alias(c) for c in RAW_COLUMNS])
 
 
+def scan_readable_csv(spark: SparkSession, folder: str, files: DataFrame) -> tuple[DataFrame, list[str]]:
+    """`scan_landed_csv` of the files that can be read, and the names of the others.
+
+    Files are tried one by one only after reading them together has failed.
+    """
+    try:
+        return scan_landed_csv(spark, folder, files), []
+    except Exception:
+        failed = []
+        for (name,) in files.select("source_file").collect():
+            try:
+                scan_landed_csv(spark, folder, files.where(F.col("source_file") == name))
+            except Exception:
+                failed.append(name)
+        if not failed:
+            raise
+        return scan_landed_csv(spark, folder, files.where(~F.col("source_file").isin(failed))), failed
+
+
 def write_quoted_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
                      mode: str = "errorifexists") -> None:
     """Write UTF-8 CSV with a header and every field quoted.
 
     Values round-trip exactly: quotes are doubled, backslashes are plain
-    characters, leading and trailing spaces are kept, '' is written as ""
-    and null as the marker \\N (so a text that is exactly \\N reads back as null).
+    characters except at the start of a text, where one more is put before
+    it, leading and trailing spaces are kept, '' is written as "" and null as
+    the marker \\N.
     """
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType) and f.name not in (partition_by or [])]
+    df = df.withColumns({c: F.when(F.startswith(c, F.lit("\\")), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in texts})
     writer = df.write.mode(mode).options(
         header=True, quoteAll=True, quote='"', escape='"', escapeQuotes=True,
         encoding="UTF-8", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
@@ -110,13 +149,26 @@ def write_quoted_csv(df: DataFrame, path: str, partition_by: list[str] | None =
     writer.csv(path)
 
 
+_READ = {
+    "header": True, "multiLine": True, "quote": '"', "escape": '"', "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": NULL_MARKER, "emptyValue": "",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss",
+}
+
+
+def _plain_text(df: DataFrame) -> DataFrame:
+    """Take the extra backslash off texts that start with one."""
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    return df.select("*", "_metadata").withColumns(
+        {c: F.when(F.startswith(c, F.lit("\\")), F.substring(c, 2, 1 << 30)).otherwise(F.col(c)) for c in texts}
+    )
+
+
 def read_quoted_csv(spark: SparkSession, path, schema: T.StructType | str) -> DataFrame:
     """Read CSV written by `write_quoted_csv` back with a typed schema."""
-    return (
-        spark.read.schema(schema)
-        .options(header=True, multiLine=True, quote='"', escape='"', encoding="UTF-8",
-                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-                 nullValue=NULL_MARKER, emptyValue="", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss",
-                 mode="FAILFAST", enforceSchema=False)
-        .csv(path)
-    )
+    return _plain_text(spark.read.schema(schema).options(**_READ, mode="FAILFAST", enforceSchema=False).csv(path))
+
+
+def read_quoted_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read such a CSV with the columns its own header names, all as text."""
+    return _plain_text(spark.read.options(**_READ).csv(path))

@@ -59,14 +59,15 @@ class ReviewStore:
     def snapshots(self) -> str:
         return f"{self.root}/snapshots"
 
-    def versions(self) -> list[int]:
+    def versions(self, published: bool = True) -> list[int]:
+        """Published versions, or with `published=False` also those that a stop left unfinished."""
         if not path_exists(self.spark, self.snapshots):
             return []
         fs, jpath = hadoop_fs(self.spark, self.snapshots)
         out = []
         for status in fs.listStatus(jpath):
             name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            if name.startswith("v=") and (not published or fs.exists(status.getPath().suffix("/_SUCCESS"))):
                 out.append(int(name[2:]))
         return sorted(out)
 
@@ -86,8 +87,11 @@ class ReviewStore:
         return self.spark.read.schema(STORE_SCHEMA).parquet(self.version_path(version))
 
     def publish(self, rows: DataFrame) -> int:
-        """Write `rows` as the next version; returns the new version number."""
-        version = self.current_version() + 1
+        """Write `rows` as the next version; returns the new version number.
+
+        The number of a version that a stop left unfinished is not used again.
+        """
+        version = max(self.versions(published=False), default=0) + 1
         rows.select(*STORE_COLUMNS).write.mode("errorifexists").parquet(self.version_path(version))
         return version
 
@@ -107,6 +111,14 @@ class ReviewStore:
     def batch_recorded(self, batch_id: int) -> bool:
         return path_exists(self.spark, f"{self.ledger_path}/batch_id={batch_id}/_SUCCESS")
 
+    def begin_batch(self, batch_id: int) -> int:
+        """The store version that the first attempt at a batch started from."""
+        path = f"{self.root}/begun/batch_id={batch_id}"
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            start = self.spark.createDataFrame([(self.current_version(),)], "version int")
+            start.coalesce(1).write.mode("append").parquet(path)
+        return self.spark.read.schema("version int").parquet(path).agg({"version": "min"}).first()[0]
+
     def record_batch(self, batch_id: int, rows: DataFrame) -> None:
         """Write the ledger rows of one batch once; a replay leaves them as they are."""
         if self.batch_recorded(batch_id):
@@ -116,11 +128,12 @@ class ReviewStore:
         ).parquet(f"{self.ledger_path}/batch_id={batch_id}")
 
     def write_manifest(self, manifest: DataFrame) -> None:
-        """One JSON document per committed batch (see `ingest_manifest`)."""
-        manifest.repartition("batch_id").write.mode("append").partitionBy("batch_id").option(
-            "timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(
-            f"{self.root}/manifests"
-        )
+        """One JSON document per committed batch (see `ingest_manifest`); a replay leaves it as it is."""
+        for (batch_id,) in manifest.select("batch_id").distinct().collect():
+            path = f"{self.root}/manifests/batch_id={batch_id}"
+            if not path_exists(self.spark, f"{path}/_SUCCESS"):
+                manifest.where(F.col("batch_id") == batch_id).drop("batch_id").coalesce(1).write.mode("append").option(
+                    "timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
 
 
 def now_wall_clock() -> dt.datetime:

@@ -1,10 +1,11 @@
 """Score prediction requests as they arrive, once per request id.
 
-Requests are de-duplicated on request_id within a watermark on received_at
-(a retried request is delivered again unchanged), so the dedup state only
-holds the ids of the last `watermark` of arrivals. Each micro-batch is scored
-with the saved model in `foreachBatch` and written to its own folder, which a
-replay after a restart rewrites with the same rows.
+A retried request is delivered again unchanged, so it carries the same
+received_at. Answers are kept by the day of that time, and each micro-batch
+leaves out requests already answered under their day; however late a request
+is, it is answered once, and no state has to be kept. Each micro-batch is
+scored with the saved model in `foreachBatch` and written to its own folder,
+which a replay after a restart rewrites with the same rows.
 """
 
 from __future__ import annotations
@@ -14,9 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from opinio.operators import classifier as M
+from opinio.session import path_exists
 
 ANSWER_SCHEMA = "request_id bigint, received_at timestamp_ntz, sentiment string, confidence double"
 
+_STORED = ANSWER_SCHEMA + ", batch int, day date"
+
 
 def answer_batch(model: M.SentimentModel, requests: DataFrame) -> DataFrame:
     """(request_id, received_at, sentiment, confidence) for a static batch."""
@@ -28,19 +32,25 @@ def answer_batch(model: M.SentimentModel, requests: DataFrame) -> DataFrame:
 
 
 def start_prediction_stream(requests: DataFrame, model: M.SentimentModel, out_path: str, checkpoint: str,
-                            watermark: str = "3 days", available_now: bool = True,
-                            processing_time: str = "1 minute") -> StreamingQuery:
-    # Watermarks need a TIMESTAMP column; received_at is wall-clock time.
-    timed = requests.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-    deduped = timed.withWatermark("_arrival", watermark).dropDuplicatesWithinWatermark(["request_id"])
+                            available_now: bool = True, processing_time: str = "1 minute") -> StreamingQuery:
+    out_path = out_path.rstrip("/")
+    day = F.coalesce(F.to_date("received_at"), F.lit("1970-01-01").cast("date"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        answer_batch(model, batch).write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch={epoch}")
-
-    writer = deduped.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+        spark = batch.sparkSession
+        new = batch.dropDuplicates(["request_id"]).withColumn("day", day)
+        if path_exists(spark, out_path):
+            days = [r["day"] for r in new.select("day").distinct().collect()]
+            answered = spark.read.schema(_STORED).parquet(out_path).where((F.col("batch") != epoch) & F.col("day").isin(days))
+            new = new.join(answered.select("request_id"), "request_id", "left_anti")
+        answer_batch(model, new).withColumn("day", day).write.mode("overwrite").partitionBy("day").parquet(
+            f"{out_path}/batch={epoch}"
+        )
+
+    writer = requests.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
 def read_answers(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.schema(ANSWER_SCHEMA + ", batch int").parquet(out_path).drop("batch")
+    return spark.read.schema(_STORED).parquet(out_path).drop("batch", "day")

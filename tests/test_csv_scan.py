@@ -38,3 +38,15 @@ def test_scan_edge_cases(spark, tmp_path):
     assert third["review_title"] == " N/A " and third["review_text"] == "café"
     b = rows[("b.csv", 0)]
     assert (b["reviewer_name"], b["country"], b["helpful_votes"], b["profile_link"]) == ("Dee", "fr", "3", None)
+
+
+def test_skipped_first_line_keeps_its_position(spark, tmp_path):
+    _write(tmp_path / "b c+d.csv", HEADER_A, [
+        '"Too","GB","2024-09-16","many","fields","",""',                # extra fields, the first ones empty
+        '"Ann","GB","2024-09-16","Title","text"',
+        '"Bob","GB","2024-09-16","Bad "quote","text","x"',
+        '"Cy","GB","2024-09-16","Title","a, b, c, ""d"", e, f"',
+    ])
+    files = spark.createDataFrame([("b c+d.csv", HEADER_A)], "source_file string, header array<string>")
+    rows = scan_landed_csv(spark, str(tmp_path), files).collect()
+    assert sorted((r["source_file"], r["row_seq"], r["reviewer_name"]) for r in rows) == [("b c+d.csv", 1, "Ann"), ("b c+d.csv", 3, "Cy")]
