@@ -46,7 +46,8 @@ def _to_skip(fields: int) -> Column:
     A line with exactly one field too many has the schema's width, so Spark
     keeps no raw text of it; a short line has raw text with few separators.
     """
-    bare = F.regexp_replace(RAW_LINE, r'"(?:[^"]|"")*"', "")
+    # A doubled quote ends one quoted stretch and starts the next, so pairs can be taken off as they come.
+    bare = F.regexp_replace(RAW_LINE, '"[^"]*"', "")
     long = F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) >= fields
     return F.col(RAW_LINE).isNull() | long | bare.contains('"')
 

@@ -46,7 +46,8 @@ def test_skipped_first_line_keeps_its_position(spark, tmp_path):
         '"Ann","GB","2024-09-16","Title","text"',
         '"Bob","GB","2024-09-16","Bad "quote","text","x"',
         '"Cy","GB","2024-09-16","Title","a, b, c, ""d"", e, f"',
+        '"Long","GB","2024-09-16","Title","' + 'many ""words"", ' * 20_000 + '"',
     ])
     files = spark.createDataFrame([("b c+d.csv", HEADER_A)], "source_file string, header array<string>")
     rows = scan_landed_csv(spark, str(tmp_path), files).collect()
-    assert sorted((r["source_file"], r["row_seq"], r["reviewer_name"]) for r in rows) == [("b c+d.csv", 1, "Ann"), ("b c+d.csv", 3, "Cy")]
+    assert sorted((r["source_file"], r["row_seq"], r["reviewer_name"]) for r in rows) == [("b c+d.csv", 1, "Ann"), ("b c+d.csv", 3, "Cy"), ("b c+d.csv", 4, "Long")]
