@@ -9,8 +9,9 @@ descending fingerprints.
 1. Shared shingles are counted for each document. Fewer than three quarters
    of its own, and it can link with nothing: most documents end here.
 2. Documents with equal sets become one class.
-3. Within each prefix token, every class is compared with the token's first
-   class only. That settles large groups of near copies in linear work.
+3. Within each prefix token, every class is compared with the token's most
+   typical class only, and what stays apart with a few members of the largest
+   component. That settles large groups of near copies in linear work.
 4. What is left are pairs from different components that share a prefix
    token; they are compared in full.
 """
@@ -21,11 +22,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opinio.llm.components import connected_components
 from opinio.llm.shingles import shingle_sets
+from opinio.llm.vectors import sorted_runs
 from opinio.operators.joins import bounded_broadcast
 from opinio.session import read_table, stage_table
 
@@ -44,7 +47,9 @@ def _shared_shingles(docs: DataFrame) -> DataFrame:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
         for number, batch in enumerate(b for b in batches if b.num_rows):
+            block = task << 32 | number
             ids = batch.column(0).to_numpy()
             sets = shingle_sets(batch.column(1).to_pylist())
             sizes = np.array([len(s) for s in sets], np.int64)
@@ -56,7 +61,7 @@ def _shared_shingles(docs: DataFrame) -> DataFrame:
             repeated = np.zeros(len(tokens), bool)
             repeated[order] = same | np.concatenate([same[1:], [False]]) if len(tokens) else same
             rows = [{
-                "part": number % parts, "ids": ids.tobytes(), "counts": sizes.tobytes(), "keys": keys.tobytes(),
+                "block": block, "part": number % parts, "ids": ids.tobytes(), "counts": sizes.tobytes(), "keys": keys.tobytes(),
                 "shared": np.bincount(owner[repeated], minlength=len(ids)).astype(np.int64).tobytes(),
             }]
             common = np.unique(tokens[repeated])
@@ -72,7 +77,7 @@ def _shared_shingles(docs: DataFrame) -> DataFrame:
                 seen = common[common_place == part].astype(np.uint32)
                 if b > a or len(seen):
                     rows.append({
-                        "part": part, "ids": ids[whose].tobytes(), "counts": counts.astype(np.int64).tobytes(),
+                        "block": block, "part": part, "ids": ids[whose].tobytes(), "counts": counts.astype(np.int64).tobytes(),
                         "tokens": tokens[a:b].tobytes(), "common": seen.tobytes(),
                     })
             for i in range(0, len(rows), 16):
@@ -83,8 +88,7 @@ def _shared_shingles(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 if row["tokens"] is None:
-                    ids, sizes, keys, shared = (np.frombuffer(row[c], np.int64) for c in ("ids", "counts", "keys", "shared"))
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, sizes, keys, shared)], _COUNTED)
+                    yield pa.RecordBatch.from_pylist([{c: row[c] for c in _COUNTED.names}], schema=_COUNTED)
                     continue
                 if held and held[0]["part"] != row["part"]:
                     yield tally(held)
@@ -102,22 +106,38 @@ def _shared_shingles(docs: DataFrame) -> DataFrame:
         if len(twice):
             found = twice[np.minimum(np.searchsorted(twice, tokens), len(twice) - 1)] == tokens
         shared = np.add.reduceat(found, np.cumsum(counts) - counts, dtype=np.int64) if len(counts) else counts
-        some = shared > 0
-        nothing = pa.nulls(int(some.sum()), pa.int64())
-        return pa.RecordBatch.from_arrays([pa.array(ids[some]), nothing, nothing, pa.array(shared[some])], _COUNTED)
+        ends = np.cumsum([len(r["ids"]) // 8 for r in rows]).tolist()
+        return pa.RecordBatch.from_pylist([
+            {"block": r["block"], "ids": r["ids"], "shared": shared[a:b].tobytes()} for r, a, b in zip(rows, [0, *ends], ends)
+        ], schema=_COUNTED)
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up what the parts found for each document of a block."""
+        for run in sorted_runs(batches, ["block"]):
+            rows = run.to_pylist()
+            whole = next(r for r in rows if r["counts"] is not None)
+            ids, sizes, keys, shared = (np.frombuffer(whole[c], np.int64) for c in ("ids", "counts", "keys", "shared"))
+            shared, order = shared.copy(), np.argsort(ids)
+            for row in rows:
+                if row is not whole:
+                    place = order[np.searchsorted(ids[order], np.frombuffer(row["ids"], np.int64))]
+                    np.add.at(shared, place, np.frombuffer(row["shared"], np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, sizes, keys, shared)], ["id", "n_shingles", "set_key", "shared"])
 
     blocks = docs.mapInArrow(
-        scatter, "part int, ids binary, counts binary, keys binary, shared binary, tokens binary, common binary"
+        scatter, "block long, part int, ids binary, counts binary, keys binary, shared binary, tokens binary, common binary"
     )
     return (
         blocks.repartition(parts, "part").sortWithinPartitions("part")
-        .mapInArrow(count, "id long, n_shingles long, set_key long, shared long")
+        .mapInArrow(count, "block long, ids binary, counts binary, keys binary, shared binary")
+        .repartition(parts, "block").sortWithinPartitions("block")
+        .mapInArrow(total, "id long, n_shingles long, set_key long, shared long")
         .groupBy("id").agg(F.max("n_shingles").alias("n_shingles"), F.max("set_key").alias("set_key"), F.sum("shared").alias("shared"))
     )
 
 
-_COUNTED = ["id", "n_shingles", "set_key", "shared"]
-_BLOCKS = pa.schema([("part", pa.int32()), *[(c, pa.binary()) for c in ("ids", "counts", "keys", "shared", "tokens", "common")]])
+_COUNTED = pa.schema([("block", pa.int64()), *[(c, pa.binary()) for c in ("ids", "counts", "keys", "shared")]])
+_BLOCKS = pa.schema([("block", pa.int64()), ("part", pa.int32()), *[(c, pa.binary()) for c in ("ids", "counts", "keys", "shared", "tokens", "common")]])
 
 
 def _prefix_length(size: Column) -> Column:
@@ -182,12 +202,14 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     common = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
     ranked = tokens.join(common, "token").groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("ranked"))
     left = _prefix_length(F.col("size")) - (F.col("size") - F.size("ranked"))
+    typical = F.aggregate("ranked", F.lit(0).cast("long"), lambda total, at: total + at["holders"]) / F.col("size")
     postings = stage_table(
-        ranked.where(left > 0).select("id", "size", F.explode(F.slice("ranked", F.lit(1), left.cast("int"))).alias("at"))
-        .select("id", "size", F.col("at.token").alias("token")), "shingle-postings",
+        ranked.where(left > 0).select("id", "size", typical.alias("typical"), F.explode(F.slice("ranked", F.lit(1), left.cast("int"))).alias("at"))
+        .select("id", "size", "typical", F.col("at.token").alias("token")), "shingle-postings",
     )
 
-    hubs = postings.groupBy("token").agg(F.min("id").alias("a"))
+    # The member whose shingles most others have is likely what the others were copied from.
+    hubs = postings.groupBy("token").agg(F.max_by("id", "typical").alias("a"))
     near = _verified(
         postings.join(hubs, "token").where(F.col("id") != F.col("a")).select("a", F.col("id").alias("b")).distinct(), sets
     )
