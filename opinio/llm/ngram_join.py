@@ -13,7 +13,9 @@ descending fingerprints.
    typical class only, and what stays apart with a few members of the largest
    component. That settles large groups of near copies in linear work.
 4. What is left are pairs from different components that share a prefix
-   token; they are compared in full.
+   token. For the first token that a linked pair shares, what both sets still
+   hold from there on must suffice for the similarity; that bounds the sizes
+   a partner may have. Pairs within the bounds are compared in full.
 """
 
 from __future__ import annotations
@@ -144,6 +146,34 @@ def _prefix_length(size: Column) -> Column:
     return (size - F.ceil(size * _PERCENT / 100) + 1).cast("int")
 
 
+def _size_class(size: Column) -> Column:
+    """Sizes that differ by about a twentieth fall into one class."""
+    return F.floor(F.log(size) / F.log(F.lit(1.05))).cast("int")
+
+
+def _open_pairs(lists: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components that may still be similar enough.
+
+    A pair of similarity 0.75 shares at least 3/7 of the sum of its sizes, and
+    no more than either set holds from the first shared token on (`rest`).
+    """
+    share = F.lit(100 + _PERCENT)
+    most = F.least(F.floor(F.col("size") * 100 / _PERCENT), F.floor(F.col("rest") * share / _PERCENT) - F.col("size"))
+    strays = (
+        lists.where("component != largest")
+        .select("token", F.col("id").alias("x"), F.col("component").alias("component_x"),
+                F.ceil(F.col("size") * _PERCENT / 100).alias("from"), most.alias("to"), F.col("size").alias("size_x"))
+        .where(F.col("from") <= F.col("to"))
+        .withColumn("size_class", F.explode(F.sequence(_size_class(F.col("from")), _size_class(F.col("to")))))
+    )
+    return (
+        strays.join(lists.withColumn("size_class", _size_class(F.col("size"))), ["token", "size_class"])
+        .where(F.col("component") != F.col("component_x")).where(F.col("size").between(F.col("from"), F.col("to")))
+        .where(F.col("rest") * share >= (F.col("size") + F.col("size_x")) * _PERCENT)
+        .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
+    )
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) that are similar enough.
 
@@ -170,7 +200,7 @@ def _mixed_lists(postings: DataFrame, links: DataFrame) -> DataFrame:
     )
     members = placed.groupBy("token", "component").agg(F.count("*").alias("n"))
     mixed = members.groupBy("token").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("kinds")).where("kinds > 1")
-    return stage_table(placed.join(mixed, "token").select("token", "id", "size", "component", "largest"), "shingle-lists")
+    return stage_table(placed.join(mixed, "token").select("token", "id", "size", "rest", "component", "largest"), "shingle-lists")
 
 
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -204,8 +234,11 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     left = _prefix_length(F.col("size")) - (F.col("size") - F.size("ranked"))
     typical = F.aggregate("ranked", F.lit(0).cast("long"), lambda total, at: total + at["holders"]) / F.col("size")
     postings = stage_table(
-        ranked.where(left > 0).select("id", "size", typical.alias("typical"), F.explode(F.slice("ranked", F.lit(1), left.cast("int"))).alias("at"))
-        .select("id", "size", "typical", F.col("at.token").alias("token")), "shingle-postings",
+        ranked.where(left > 0).select(
+            "id", "size", typical.alias("typical"), F.size("ranked").alias("shared"),
+            F.posexplode(F.slice("ranked", F.lit(1), left.cast("int"))).alias("place", "at"),
+        ).select("id", "size", "typical", (F.col("shared") - F.col("place")).alias("rest"), F.col("at.token").alias("token")),
+        "shingle-postings",
     )
 
     # The member whose shingles most others have is likely what the others were copied from.
@@ -227,13 +260,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         links.union(_verified(tries.select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")), sets)), "shingle-links"
     )
     lists = _mixed_lists(postings, links)
-    strays = lists.where("component != largest").select("token", F.col("id").alias("x"), F.col("size").alias("size_x"), F.col("component").alias("component_x"))
-    open_pairs = (
-        strays.join(lists, "token").where("component != component_x")
-        .where(F.least("size", "size_x") * 100 >= F.greatest("size", "size_x") * _PERCENT)
-        .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
-    )
-    every = links.union(_verified(open_pairs, sets))
+    every = links.union(_verified(_open_pairs(lists), sets))
     components = connected_components(every).withColumnRenamed("node", "first")
     roots = (
         classes.join(components, "first", "left")
