@@ -59,6 +59,27 @@ def test_documents_link_as_all_pairs_do(spark):
     assert ngram_join.keep_one_of_each(docs).columns == docs.columns
 
 
+def test_crowded_group_around_the_threshold_links_as_all_pairs_do(spark):
+    """Made-up texts: cut and edited copies of copies, so that many pairs lie just above or below the threshold."""
+    random = np.random.default_rng(11)
+    texts = [[f"w{i}" for i in random.integers(0, 5000, 90)]]
+    for _ in range(250):
+        words = list(texts[random.integers(0, len(texts)) if random.random() < 0.3 else 0])
+        for at in random.integers(0, len(words), random.integers(0, 5)):
+            words[at] = f"edit{at % 7}"
+        texts.append(words[: len(words) - random.integers(0, 15)] if random.random() < 0.4 else words)
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in texts]
+    links = [
+        (a, b) for a in range(len(sets)) for b in range(a)
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
+    ]
+    roots = _roots(len(texts), links)
+    assert len(set(roots)) > 5
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in ngram_join.link_documents(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == roots
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     random = np.random.default_rng(6)
