@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,15 +66,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def local_path(path: str) -> str:
-    """Strip a `file:` scheme so Python file APIs can open the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def stage_table(df: DataFrame, purpose: str) -> DataFrame:
     """Write `df` as Parquet under the checkpoint root and read it back.
 
