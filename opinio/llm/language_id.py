@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinio.session import read_table
+from opinio.session import read_table, stage_table
 
 WINDOW = 256
 TRAINING_ROWS = 6_000  # documents that a network is trained on, at most; one window of each
@@ -170,9 +170,18 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None, id_col: str
     return docs.select(id_col, text_col).mapInArrow(identify, f"`{id_col}` {kind}, lang_pred string, score double")
 
 
-def drop_unknown_language(docs: DataFrame) -> DataFrame:
-    """The documents that are in one of the languages learnt from `docs`."""
-    unknown = identify_languages(docs, fit_languages(docs)).where(F.col("lang_pred") == UNKNOWN)
+def drop_unknown_language(docs: DataFrame, lost: float = 0.005) -> DataFrame:
+    """The documents that are in one of the languages learnt from `docs`.
+
+    A tenth of the labelled documents is not learnt from. Texts whose score is
+    lower than all but the share `lost` of those recognised among them are
+    taken to be in no learnt language.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 3
+    found = stage_table(identify_languages(docs, fit_languages(docs, ~held_out)), "languages")
+    recognised = docs.where(held_out).select("doc_id", "lang").join(found, "doc_id").where("lang = lang_pred")
+    least = recognised.agg(F.percentile_approx("score", lost, 10_000)).first()[0] or 0.0
+    unknown = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least))
     return docs.join(unknown.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

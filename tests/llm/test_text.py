@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opinio.llm import bpe, language_id, packing, token_files, toxicity
-from opinio.session import new_work_path
+from opinio.session import new_work_path, read_table
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 # Made-up texts with every kind of white space, unusual letters and a special token written out.
@@ -127,3 +127,16 @@ def test_languages_of_held_out_texts(spark):
     found = {r["doc_id"]: r["lang_pred"] for r in language_id.identify_languages(docs, network).collect()}
     assert np.mean([found[i] == lang for i, _, lang in rows if i % 3 == 0]) > 0.97
     assert (found[900], found[901], found[902]) == ("und", "und", "aa")
+
+
+def test_texts_in_an_unlearnt_language_go(spark, tables_dir):
+    """Without its labels, German is a language that nothing was learnt of."""
+    docs = read_table(spark, tables_dir, "documents").where("length(text) >= 100").withColumn("truth", F.col("lang"))
+    docs = docs.withColumn("lang", F.when(F.col("lang") != "de", F.col("lang")))
+    kept = language_id.drop_unknown_language(docs)
+    assert kept.columns == docs.columns
+    share = {
+        german: kept.where((F.col("truth") == "de") == german).count() / docs.where((F.col("truth") == "de") == german).count()
+        for german in (True, False)
+    }
+    assert share[True] < 0.3 and share[False] > 0.97
