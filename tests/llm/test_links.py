@@ -150,3 +150,20 @@ def test_address_rules_equal_the_sql(spark):
     base = duckdb.connect()
     base.register("pages", pages.toPandas())
     assert [tuple(r) for r in found] == base.execute(url_filter.JUDGE_URLS_SQL + " ORDER BY 1").fetchall()
+
+
+def _text(random, length):
+    """Made-up words, `length` characters in all."""
+    return " ".join("".join(random.choice(list("abcdefghijklmnopqrstuvwxyz"), 5)) for _ in range(length // 6 + 1))[:length]
+
+
+def _lines_left(spark, lines):
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    return line_dedup.dedup_lines(docs.repartition(4)).where("text != ''").count()
+
+
+def test_near_copies_are_found_among_lines_that_share_a_passage(spark):
+    random = np.random.default_rng(1)
+    passage = _text(random, 120)
+    lines = [f"{passage} {_text(random, 80)}" for _ in range(300)]
+    assert _lines_left(spark, lines + [line[:-6] + _text(random, 6) for line in lines]) == len(lines)
