@@ -167,3 +167,12 @@ def test_near_copies_are_found_among_lines_that_share_a_passage(spark):
     passage = _text(random, 120)
     lines = [f"{passage} {_text(random, 80)}" for _ in range(300)]
     assert _lines_left(spark, lines + [line[:-6] + _text(random, 6) for line in lines]) == len(lines)
+
+
+@pytest.mark.parametrize("length", [32, 40, 65, 100, 200])
+def test_near_copies_of_any_length_are_found(spark, length):
+    """Copies with another end, little above the least similarity."""
+    random = np.random.default_rng(length)
+    lines = [_text(random, length) for _ in range(1000)]
+    changed = (length - line_dedup.SHINGLE + 1) // 7
+    assert _lines_left(spark, lines + [line[:-changed] + _text(random, changed) for line in lines]) <= 1.002 * len(lines)
