@@ -135,7 +135,7 @@ def test_one_of_similar_lines_stays(spark):
             (3, other, None), (4, None, "c"), (5, "", "d"), (6, f"{other}\n{other}", "e")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lines string")
     kept = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(docs).collect()}
-    assert kept == {1: rows[0][1], 2: f"short\nkept {other[::-1]}", 3: "", 4: None, 5: "", 6: ""}
+    assert kept == {1: rows[0][1], 2: f"kept {other[::-1]}", 3: "", 4: None, 5: "", 6: ""}
     assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
 
 
@@ -176,3 +176,9 @@ def test_near_copies_of_any_length_are_found(spark, length):
     lines = [_text(random, length) for _ in range(1000)]
     changed = (length - line_dedup.SHINGLE + 1) // 7
     assert _lines_left(spark, lines + [line[:-changed] + _text(random, changed) for line in lines]) <= 1.002 * len(lines)
+
+
+def test_short_lines_are_compared_and_blank_ones_stay(spark):
+    rows = [(1, "Released under the MIT License.\n\nOf.\nall rights reserved"), (2, "Of.\n\nReleased under the MIT License.\nall rights reserved.\n \nOn.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(docs).collect()} == {1: rows[0][1], 2: "\n \nOn."}
