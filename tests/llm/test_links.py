@@ -182,3 +182,9 @@ def test_short_lines_are_compared_and_blank_ones_stay(spark):
     rows = [(1, "Released under the MIT License.\n\nOf.\nall rights reserved"), (2, "Of.\n\nReleased under the MIT License.\nall rights reserved.\n \nOn.")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(docs).collect()} == {1: rows[0][1], 2: "\n \nOn."}
+
+
+def test_a_changed_word_is_forgiven_in_a_line_of_100_bytes(spark):
+    random = np.random.default_rng(3)
+    lines = [_text(random, 101) for _ in range(200)]
+    assert _lines_left(spark, lines + [f"{line[:48]}WORDS{line[53:]}" for line in lines]) == len(lines)
