@@ -15,6 +15,7 @@ from opinio.llm.subwords import TextEncoder, Vocabulary, byte_letters
 from opinio.session import read_table
 
 _NONE = 1 << 62  # rank of a pair that never merges
+_REMEMBERED = 150_000  # words in each store of a worker: 90 MB in all
 
 
 def rank_array_encoder(vocabulary: Vocabulary) -> Callable[[str], list[int]]:
@@ -49,36 +50,40 @@ def rank_array_encoder(vocabulary: Vocabulary) -> Callable[[str], list[int]]:
 
 
 @lru_cache(maxsize=1)  # a worker process keeps its words from task to task
-def own_encoder(path: str) -> TextEncoder:
+def _coder(path: str) -> tuple[TextEncoder, list[bytes]]:
     vocabulary = Vocabulary(path)
-    return TextEncoder(vocabulary, rank_array_encoder(vocabulary))
+    return TextEncoder(vocabulary, rank_array_encoder(vocabulary), _REMEMBERED), vocabulary.token_bytes()
 
 
-@lru_cache(maxsize=1)
-def token_bytes(path: str) -> list[bytes]:
-    return Vocabulary(path).token_bytes()
+def _decoded(ids: bytes, table: list[bytes]) -> str:
+    numbers = np.frombuffer(ids, "<u4")
+    return b"".join(map(table.__getitem__, numbers[numbers < len(table)].tolist())).decode("utf-8", "replace")
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False
+) -> DataFrame:
     """Token ids of every whole text.
 
     `tokenizer`: a byte-level vocabulary file that every executor can open.
     Returns (id column, n_tokens long, ids binary: little-endian unsigned
     32-bit integers), one row per input row. A null or empty text has no
-    tokens. Special tokens written out in a text become their ids.
+    tokens. Special tokens written out in a text become their ids. With
+    `decode`, `decoded` is the text that the ids stand for.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = own_encoder(tokenizer)
+        encoder, table = _coder(tokenizer)
         for batch in batches:
             ids = [encoder(text.as_py()) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
-                [id_col, "n_tokens", "ids"],
-            )
+            columns = [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())]
+            if decode:
+                columns.append(pa.array([_decoded(x, table) for x in ids], pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, [id_col, "n_tokens", "ids", "decoded"][: len(columns)])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(encode, f"`{id_col}` {kind}, n_tokens long, ids binary")
+    return docs.select(id_col, text_col).mapInArrow(
+        encode, f"`{id_col}` {kind}, n_tokens long, ids binary" + ", decoded string" * decode)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -89,16 +94,9 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = token_bytes(tokenizer)
-        lookup, size = table.__getitem__, len(table)
+        _, table = _coder(tokenizer)
         for batch in batches:
-            texts = []
-            for value in batch.column("ids"):
-                if not value.is_valid:
-                    texts.append(None)
-                    continue
-                ids = np.frombuffer(value.as_py(), "<u4")
-                texts.append(b"".join(map(lookup, ids[ids < size].tolist())).decode("utf-8", "replace"))
+            texts = [_decoded(value.as_py(), table) if value.is_valid else None for value in batch.column("ids")]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"]
             )
@@ -110,8 +108,7 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
 def run_bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = encode_texts(read_table(spark, tables_dir, "documents"), tokenizer)
-    return decode_ids(encoded, tokenizer).select(
+    return encode_texts(read_table(spark, tables_dir, "documents"), tokenizer, decode=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

@@ -22,7 +22,7 @@ PIECES = regex.compile(
 # A space beside other white space may belong to a longer piece.
 _RUN_OF_SPACE = re.compile(r"\s (?:\s|\Z)")
 _PLAIN_SPACE = re.compile(r"(?<=\S) (?=\S)")
-REMEMBERED = 700_000  # entries kept before starting afresh; bounds memory only
+REMEMBERED = 700_000  # entries a store keeps before starting afresh; bounds memory only
 
 
 def byte_letters() -> list[str]:
@@ -32,17 +32,18 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in shown else chr(next(spare)) for b in range(256)]
 
 
-class _Memory(dict):
+class Memory(dict):
     """Results of a function by argument, emptied when it is full."""
 
-    def __init__(self, compute: Callable[[str], bytes]):
+    def __init__(self, compute: Callable[[str], bytes], most: int = REMEMBERED):
         super().__init__()
         self.compute = compute
+        self.most = most
 
     def __missing__(self, key: str) -> bytes:
         value = self.compute(key)
         if len(key) <= 64:
-            if len(self) >= REMEMBERED:
+            if len(self) >= self.most:
                 self.clear()
             self[key] = value
         return value
@@ -71,13 +72,14 @@ class Vocabulary:
 class TextEncoder:
     """Encodes whole texts with a function that encodes one piece.
 
-    Results are bytes: ids as little-endian unsigned 32-bit integers.
+    Results are bytes: ids as little-endian unsigned 32-bit integers. Each of
+    three stores keeps at most `remembered` results, of some 200 bytes each.
     """
 
-    def __init__(self, vocabulary: Vocabulary, encode_piece: Callable[[str], Iterable[int]]):
-        self.pieces = _Memory(lambda piece: pack_ids(encode_piece(piece)))
-        self.first = _Memory(self._word)
-        self.later = _Memory(lambda word: self._word(" " + word))
+    def __init__(self, vocabulary: Vocabulary, encode_piece: Callable[[str], Iterable[int]], remembered: int = REMEMBERED):
+        self.pieces = Memory(lambda piece: pack_ids(encode_piece(piece)), remembered)
+        self.first = Memory(self._word, remembered)
+        self.later = Memory(lambda word: self._word(" " + word), remembered)
         self.special = {text: pack_ids([i]) for text, i in vocabulary.special.items() if text}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.markers = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if longest_first else None
