@@ -29,13 +29,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opinio.llm.components import connected_components
-from opinio.llm.shingles import shingle_sets
+from opinio.llm.shingles import shingle_sets, small_batches
 from opinio.llm.vectors import sorted_runs
-from opinio.operators.joins import bounded_broadcast
+from opinio.operators.joins import bounded_broadcast, estimated_bytes
 from opinio.session import read_table, stage_table
 
 _PERCENT = 75
 _SAMPLES = 8
+_PART_BYTES = 16 << 20  # of the documents' files, for each part of the shingle counts
 
 
 def _shared_shingles(docs: DataFrame) -> DataFrame:
@@ -46,11 +47,13 @@ def _shared_shingles(docs: DataFrame) -> DataFrame:
     only make a document pass to the next step.) A shingle that several
     documents of one batch have is sent once for all of them.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A part is tallied in one worker's memory, so there are as many as the data needs.
+    parts = max(
+        int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), (estimated_bytes(docs) or 0) // _PART_BYTES)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        for number, batch in enumerate(b for b in batches if b.num_rows):
+        for number, batch in enumerate(small_batches(batches)):
             block = task << 32 | number
             ids = batch.column(0).to_numpy()
             sets = shingle_sets(batch.column(1).to_pylist())
@@ -217,7 +220,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     classes = stage_table(able.groupBy("set_key", "n_shingles").agg(F.min("id").alias("first"), F.count("*").alias("n")), "shingle-classes")
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [np.sort(s.view(np.int64)) for s in shingle_sets(batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(sets, pa.list_(pa.int64()))],

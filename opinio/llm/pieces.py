@@ -138,7 +138,7 @@ class PieceModel:
             while out and out[-1] == " ":
                 out.pop()
                 end = starts.pop()
-        if out and self.rules.add_dummy_prefix:
+        if self.rules.add_dummy_prefix and (out or not self.rules.remove_extra_whitespaces):
             out.insert(0, " ")
             starts.insert(0, front)
         return "".join(out).replace(" ", SPACE), np.array([*starts, end], np.int64)

@@ -188,3 +188,12 @@ def test_a_changed_word_is_forgiven_in_a_line_of_100_bytes(spark):
     random = np.random.default_rng(3)
     lines = [_text(random, 101) for _ in range(200)]
     assert _lines_left(spark, lines + [f"{line[:48]}WORDS{line[53:]}" for line in lines]) == len(lines)
+
+
+def test_long_texts_are_hashed_as_short_ones(monkeypatch):
+    from opinio.llm import shingles
+
+    texts = ["one two  three\nfour five six seven eight", "a b", "word", " ", "x" * 90 + " b c d e f g", "r s t u v " * 20]
+    whole = shingles.shingle_sets(texts)
+    monkeypatch.setattr(shingles, "_CHUNK", 8)
+    assert all((a == b).all() and len(a) == len(b) for a, b in zip(whole, shingles.shingle_sets(texts), strict=True))
