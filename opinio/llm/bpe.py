@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opinio.llm.shingles import small_batches
 from opinio.llm.subwords import TextEncoder, Vocabulary, byte_letters
 from opinio.session import read_table
 
@@ -74,7 +75,7 @@ def encode_texts(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, table = _coder(tokenizer)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [encoder(text.as_py()) for text in batch.column(1)]
             columns = [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())]
             if decode:

@@ -46,20 +46,32 @@ def _words(text: str) -> Iterator[list[bytes]]:
         at = end
 
 
+class _Numbers(dict):
+    """The number of each word of a group, given out as words come."""
+
+    def __init__(self, shard: _Shard, group: str | None):
+        super().__init__({b",": 0})
+        self.shard, self.group = shard, group
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self.shard.words)
+        self.shard.words.append(word)
+        self.shard.groups.append(self.group)
+        return number
+
+
 class _Shard:
     """Words as numbers; 0 is a break between phrases. Equal words of two groups have two numbers."""
 
     def __init__(self):
         self.words, self.groups, self.size = [b""], [None], 1
         self.parts = [np.zeros(1, np.int32)]
-        self.numbers: dict[str | None, dict[bytes, int]] = {}
+        self.numbers: dict[str | None, _Numbers] = {}
 
     def add(self, group: str | None, words: list[bytes]) -> None:
-        known = self.numbers.setdefault(group, {b",": 0})
-        for word in set(words).difference(known):
-            known[word] = len(self.words)
-            self.words.append(word)
-            self.groups.append(group)
+        known = self.numbers.get(group)
+        if known is None:
+            known = self.numbers[group] = _Numbers(self, group)
         self.parts.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
         self.size += len(words)
 
@@ -84,17 +96,22 @@ def _shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[_Shard]:
     yield shard
 
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of at most `SHARD` keys of up to twice `_BITS` bits: sorting packed integers beats `argsort`."""
+    return np.sort(keys.astype(np.int64) << _BITS | np.arange(len(keys))) & (1 << _BITS) - 1
+
+
 class _Index:
     """The Burrows-Wheeler transform of a text, sorted by the first `depth` words of each suffix."""
 
     def __init__(self, text: np.ndarray, depth: int):
-        padded = np.concatenate([text, np.zeros(depth + 3, text.dtype)]).astype(np.int64)
-        at = lambda i: padded[i : i + len(text)]
-        keys = [(at(i) << 2 * _BITS) | (at(i + 1) << _BITS) | at(i + 2) for i in range(0, depth, 3)]
-        before = np.argsort(keys[0], kind="stable") if len(keys) == 1 else np.lexsort(keys[::-1])
+        padded = np.concatenate([text, np.zeros(depth, text.dtype)])
+        before = np.arange(len(text))
+        for i in reversed(range(depth)):
+            before = before[_order(padded[before + i])]
         self.symbols = text[before - 1]
-        self.places = np.empty(len(text), np.int64)  # where the suffix that starts one word earlier stands
-        self.places[np.argsort(self.symbols, kind="stable")] = np.arange(len(text))
+        self.places = np.empty(len(text), np.int32)  # where the suffix that starts one word earlier stands
+        self.places[_order(self.symbols)] = np.arange(len(text), dtype=np.int32)
 
     def extend(self, starts: np.ndarray, others: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
         """Every extension of every interval by one word.
@@ -106,7 +123,7 @@ class _Index:
         owner = np.repeat(np.arange(len(sizes)), sizes)
         rows = np.arange(len(owner)) + np.repeat(starts - ends + sizes, sizes)
         key = owner << _BITS | self.symbols[rows]
-        order = np.argsort(key, kind="stable")
+        order = _order(key)
         key = key[order]
         first = np.flatnonzero(np.concatenate([np.ones(min(1, len(key)), bool), key[1:] != key[:-1]]))
         interval, word = key[first] >> _BITS, key[first] & (1 << _BITS) - 1

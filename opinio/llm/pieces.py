@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opinio.llm.shingles import small_batches
 from opinio.llm.subwords import Memory, pack_ids
 from opinio.session import read_table
 
 SPACE = "▁"  # the mark that stands for a space in pieces
-_REMEMBERED = 300_000  # words kept by a worker: 60 MB
+_REMEMBERED = 200_000  # words in each of two stores of a worker: 80 MB in all
 _LONG = 200  # symbols from which merges are taken from a heap
 _NEVER = 1 << 30
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
@@ -105,7 +106,7 @@ class PieceModel:
         # Words can be encoded one by one if no piece reaches from one into the next.
         self.cuts = not any(SPACE in piece.lstrip(SPACE) for piece in plain)
         self.words = Memory(lambda word: pack_ids(self._merge(word)), _REMEMBERED)
-        self.later = Memory(lambda word: self.words[SPACE + word], _REMEMBERED)
+        self.later = Memory(lambda word: pack_ids(self._merge(SPACE + word)), _REMEMBERED)
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """The normalised text, and where in the original bytes each character begins (and the last one ends)."""
@@ -246,7 +247,7 @@ def encode_pieces(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _model(model)
         first, last = (np.array([i] if ends else [], "<u4") for i in (pieces.begin, pieces.end))
-        for batch in batches:
+        for batch in small_batches(batches, most=1 << 20):  # spans take more room than the text
             rows = []
             for text in batch.column(1):
                 normalised, starts = pieces.normalise(text.as_py() or "")
