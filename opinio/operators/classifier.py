@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from opinio.operators import text_features as T
 from opinio.operators.joins import bounded_broadcast
 from opinio.operators.sampling import balanced_class_weights
+from opinio.session import numbered_folders
 
 MAX_ITER = 1000
 ROWS_PER_FIT_PARTITION = 20_000
@@ -170,22 +171,39 @@ def predict(model: SentimentModel, docs: DataFrame) -> DataFrame:
     )
 
 
-def save(model: SentimentModel, path: str) -> None:
-    """Write the model folder, replacing an earlier model at `path`."""
+def save(model: SentimentModel, path: str, store_version: int = 0) -> int:
+    """Save the model as the newest one under `path`; returns its number.
+
+    Every model has a folder `v=<n>` of its own, whose description is written last. `load`
+    takes the newest folder that has one, so a stop at any point leaves
+    the earlier model in use, and the switch to the new one is a single step.
+    `store_version` records what the model was trained on.
+    """
     spark = model.terms.sparkSession
+    number = max(numbered_folders(spark, path, "v=", None), default=0) + 1
+    folder = f"{path.rstrip('/')}/v={number:06d}"
     meta = {"intercept": model.intercept, "stop_words": model.stop_words, "c": model.c,
-            "n_docs": model.n_docs, "format": 1}
-    model.terms.write.mode("overwrite").parquet(f"{path}/terms")
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
-        f"{path}/meta"
-    )
+            "n_docs": model.n_docs, "store_version": store_version, "format": 1}
+    model.terms.write.parquet(f"{folder}/terms")
+    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(f"{folder}/meta")
+    return number
+
+
+def saved_models(spark: SparkSession, path: str) -> dict[int, int]:
+    """The store version that each model saved under `path` was trained on, by the model's number."""
+    numbers = numbered_folders(spark, path, "v=", "meta/_SUCCESS")
+    return {n: json.loads(spark.read.text(f"{path.rstrip('/')}/v={n:06d}/meta").first()[0])["store_version"] for n in numbers}
+
 
+def load(spark: SparkSession, path: str, number: int | None = None) -> SentimentModel:
+    """Read the newest model under `path`, or an earlier one by its number.
 
-def load(spark: SparkSession, path: str) -> SentimentModel:
-    """Read a model folder; a missing or corrupt model raises ValueError."""
+    A missing or corrupt model raises ValueError.
+    """
     try:
-        meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-        terms = spark.read.parquet(f"{path}/terms").select("term", "index", "df", "idf", "coefficient")
+        folder = f"{path.rstrip('/')}/v={number or numbered_folders(spark, path, 'v=', 'meta/_SUCCESS')[-1]:06d}"
+        meta = json.loads(spark.read.text(f"{folder}/meta").first()[0])
+        terms = spark.read.parquet(f"{folder}/terms").select("term", "index", "df", "idf", "coefficient")
         if meta.get("format") != 1 or not math.isfinite(float(meta["intercept"])):
             raise ValueError("unknown model format")
         terms.count()  # reads every term file, so a damaged one fails here

@@ -1,10 +1,9 @@
 """Loading processed reviews into the keyed store, and the hourly ingest job.
 
-A load writes each file's processed reviews as quoted CSV (one folder per
-input file), reads them back typed (which also cuts the lineage, so the ETL
-runs once), keeps the latest file's row for each id, merges the rows into a
-new store snapshot, then records one ledger row per file and a manifest
-that lists only committed files.
+A load stages the processed reviews once (which cuts the lineage, so the ETL
+runs once), writes each file's as quoted CSV for other tools, adds the latest
+file's row for each id to the store as a change set, then records one ledger
+row per file and a manifest that lists only committed files.
 """
 
 from __future__ import annotations
@@ -19,11 +18,11 @@ from pyspark.sql import types as T
 
 from opinio.operators import cleaning as C
 from opinio.operators.joins import bounded_broadcast
-from opinio.operators.upsert import change_summary, conform_store_rows, latest_per_id, merge_into_store
+from opinio.operators.upsert import change_summary, conform_store_rows, latest_per_id
 from opinio.plans.etl import PROCESSED_COLUMNS, review_etl
 from opinio.plans.raw_rows import pending_files
 from opinio.plans.store_reports import ingest_manifest
-from opinio.session import new_work_path, path_exists, read_table
+from opinio.session import new_work_path, path_exists, read_table, staged
 from opinio.sources.csv_files import (
     decoded_name,
     read_quoted_csv,
@@ -31,7 +30,10 @@ from opinio.sources.csv_files import (
     scan_readable_csv,
     write_quoted_csv,
 )
-from opinio.sources.store import STORE_COLUMNS, ReviewStore, now_wall_clock
+from opinio.sources.landing import archive_files, archived_name, catalog_for, list_folder
+from opinio.sources.store import ARCHIVE_SCHEMA, MAX_BROADCAST_IDS, ORIGIN, STORE_COLUMNS, ReviewStore, now_wall_clock
+
+LINES_PER_PART = 200_000  # of one file, for each part of its processed CSV
 
 PROCESSED_SCHEMA = T.StructType([
     T.StructField("row_seq", T.LongType()),
@@ -71,11 +73,10 @@ def processed_path(root: str, source_file: str) -> str:
     return f"{root.rstrip('/')}/source_file={source_file}"
 
 
-def write_processed(processed: DataFrame, root: str) -> DataFrame:
-    """Write processed reviews, one quoted-CSV folder per input file, and
-    return them read back with their types."""
-    write_quoted_csv(processed.select(*PROCESSED_COLUMNS), root, partition_by=["source_file"])
-    return read_processed(processed.sparkSession, root)
+def write_processed(processed: DataFrame, root: str) -> None:
+    """Write processed reviews, one quoted-CSV folder per input file, with one part for every stretch of its lines."""
+    stretch = F.floor(F.col("row_seq") / LINES_PER_PART)
+    write_quoted_csv(processed.select(*PROCESSED_COLUMNS).repartition("source_file", stretch), root, partition_by=["source_file"])
 
 
 def read_processed(spark: SparkSession, paths) -> DataFrame:
@@ -89,11 +90,11 @@ def read_processed(spark: SparkSession, paths) -> DataFrame:
 
 
 def incoming_rows(processed: DataFrame, landing_files: DataFrame) -> DataFrame:
-    """Conformed store rows, one per id: the row of the latest-arrived file,
-    ties by the greater file name."""
+    """Conformed store rows with their file and its arrival, one per id: the
+    row of the latest-arrived file, ties by the greater file name."""
     arrived = bounded_broadcast(landing_files.select("source_file", "arrived_at"))
     ordered = processed.join(arrived, "source_file", "left")
-    return conform_store_rows(latest_per_id(ordered, ["arrived_at", "source_file"]))
+    return conform_store_rows(latest_per_id(ordered, ORIGIN), keep=ORIGIN)
 
 
 # Batches of streams have ids from here on, so that they never meet those of batch jobs.
@@ -110,19 +111,22 @@ def load_batch(spark: SparkSession, store: ReviewStore, processed: DataFrame,
                before_commit: Callable[[LoadResult], None] | None = None) -> LoadResult:
     """Load one batch of processed reviews of `files` into `store`.
 
+    Without any reviews the store keeps its version.
+
     The ledger rows are written last: a batch stopped at any earlier step is
     done again from the start, into folders of its own, and merges the same
     rows. `failed` files get a row of that status and stay pending.
     `before_commit` runs once the store has the rows; it must bear repeating.
     """
-    store.begin_batch(batch_id)
     root = f"{store.root}/processed/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
-    written = write_processed(processed, root)
-    incoming = incoming_rows(written, landing_files)
-    version = store.publish(merge_into_store(store.read(), incoming))
+    with staged(processed.select(*PROCESSED_COLUMNS), "processed") as rows:
+        per_file = {r["source_file"]: r["n"] for r in rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()}
+        if per_file:
+            write_processed(rows, root)
+            version = store.apply(incoming_rows(rows, landing_files))
+        else:
+            version = store.current_version()
     committed_at = now_wall_clock()
-    per_file = {r["source_file"]: r["n"] for r in
-                written.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()}
     ledger_rows = [(f, processed_path(root, f), int(per_file.get(f, 0)), committed_at, "loaded")
                    for f in sorted(files)] + [(f, "", 0, committed_at, "failed") for f in sorted(failed)]
     ledger_df = spark.createDataFrame(
@@ -248,21 +252,20 @@ def run_processed_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFr
     return read_quoted_csv(spark, path, schema).select(*STORE_COLUMNS)
 
 
-def ingest_landing_folder(spark: SparkSession, store: ReviewStore, landing: str, archive: str,
-                          catalog: DataFrame, base_ledger: DataFrame, country_codes: DataFrame,
-                          lexicon: DataFrame) -> DataFrame:
+def load_landing_folder(spark: SparkSession, store: ReviewStore, landing: str, archive: str,
+                        catalog: DataFrame, base_ledger: DataFrame, country_codes: DataFrame,
+                        lexicon: DataFrame) -> tuple[LoadResult | None, DataFrame]:
     """Hourly job over a real landing folder, then archiving of consumed files.
 
     Pending loadable files are scanned leniently, cleaned, scored and merged;
     loaded and quarantined files are then moved to `archive` under
-    'yyyyMMdd_HHmmss_' names, and the archive time is recorded next to the
-    ledger. A file that cannot be read is recorded as failed, stays in the
+    'yyyyMMdd_HHmmss_' names, which the ledger's archive log has beforehand. A
+    file that cannot be read is recorded as failed, stays in the
     landing folder and is tried again next time. Files that an earlier run
     loaded into `store` but did not get to archive are archived as well.
-    Returns (source_file, archived_name, quarantined).
+    Returns the load, None if no file was pending, and the files archived by
+    this run: (source_file, archived_name, quarantined).
     """
-    from opinio.sources.landing import archive_files, catalog_for, list_folder
-
     present = [n for n in list_folder(spark, landing) if n.endswith(".csv")]
     files = catalog_for(catalog, present)
     ledger = store.ledger(base_ledger)
@@ -271,21 +274,38 @@ def ingest_landing_folder(spark: SparkSession, store: ReviewStore, landing: str,
     rows = {r["source_file"]: r["status"] for r in status.select("source_file", "status").collect()}
     loadable = sorted(n for n, s in rows.items() if s == "ok")
     quarantined = sorted(n for n, s in rows.items() if s != "ok")
-    batch_id = next_batch_id(ledger)
-    done = {r["raw_file"] for r in catalog_for(store.ledger().where("status = 'loaded'").withColumnRenamed("raw_file", "source_file"), present)
-            .withColumnRenamed("source_file", "raw_file").select("raw_file").distinct().collect()}
+    done = {r["raw_file"] for r in store.ledger().where("status = 'loaded'").select("raw_file").distinct()
+            .collect()} & set(present)
+    result = None
     if loadable:
-        raw, failed = scan_readable_csv(spark, landing, catalog_for(files, loadable))
+        raw, failed = scan_readable_csv(spark, landing, catalog_for(files, loadable), store.rejected_lines)
         loadable = [n for n in loadable if n not in failed]
-        load_batch(spark, store, review_etl(raw, files, country_codes, lexicon), files, loadable, batch_id, failed)
+        result = load_batch(spark, store, review_etl(raw, files, country_codes, lexicon), files, loadable, next_batch_id(ledger), failed)
     at = now_wall_clock()
-    moved = archive_files(spark, landing, archive, sorted({*loadable, *quarantined, *done}), at)
-    log = spark.createDataFrame(
-        [(n, a, at, n in quarantined) for n, a in moved],
-        "source_file string, archived_name string, archived_at timestamp_ntz, quarantined boolean")
-    log.write.mode("overwrite").parquet(f"{store.root}/archive_log/batch_id={batch_id}")
-    return spark.read.parquet(f"{store.root}/archive_log/batch_id={batch_id}").select(
-        "source_file", "archived_name", "quarantined")
+    consumed = sorted({*loadable, *quarantined, *done})
+    log = spark.createDataFrame([(n, archived_name(n, at), at, n in quarantined) for n in consumed], ARCHIVE_SCHEMA)
+    if consumed:
+        store.log_archiving(log)
+    archive_files(spark, landing, archive, consumed, at)
+    return result, log.select("source_file", "archived_name", "quarantined")
+
+
+def load_attempts(ledger: DataFrame) -> DataFrame:
+    """Per raw file, the statuses of its loads in order, and the records of those that succeeded.
+
+    Repeated ledger rows count once.
+    """
+    tries = ledger.groupBy("raw_file", "batch_id").agg(F.max("status").alias("status"), F.max("records").alias("records"))
+    return tries.groupBy(F.col("raw_file").alias("source_file")).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("batch_id", "status"))), lambda t: t["status"]).alias("attempts"),
+        F.sum(F.when(F.col("status") == "loaded", F.col("records")).otherwise(0)).cast("bigint").alias("records"))
+
+
+def ingest_landing_folder(spark: SparkSession, store: ReviewStore, landing: str, archive: str,
+                          catalog: DataFrame, base_ledger: DataFrame, country_codes: DataFrame,
+                          lexicon: DataFrame) -> DataFrame:
+    """The files that one `load_landing_folder` run archived."""
+    return load_landing_folder(spark, store, landing, archive, catalog, base_ledger, country_codes, lexicon)[1]
 
 
 # The round trip loses nothing: its rows are the store's rows.
@@ -308,8 +328,6 @@ def rescraped_reviews(processed: DataFrame, store: DataFrame) -> DataFrame:
     The stored rows are narrowed to the batch's ids with a bounded broadcast
     semi-join before the comparison join, so the store is scanned, not shuffled.
     """
-    from opinio.operators.upsert import MAX_BROADCAST_IDS
-
     incoming = conform_store_rows(processed, keep=["source_file"])
     ids = bounded_broadcast(incoming.select("id").distinct(), MAX_BROADCAST_IDS)
     stored = store.select(*STORE_COLUMNS).join(ids, "id", "left_semi")

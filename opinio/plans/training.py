@@ -23,9 +23,10 @@ from opinio.operators import sampling
 from opinio.operators.metrics import classification_report
 from opinio.operators.text_features import remove_stop_words, tokenize
 from opinio.plans.features import STOP_WORDS_SQL
-from opinio.plans.load import training_input
+from opinio.plans.load import load_landing_folder, training_input
 from opinio.plans.store_reports import consistent_rows, ingest_manifest, limit_rows, training_filter_counts
 from opinio.session import new_work_path, read_table, stage_table
+from opinio.sources.store import ReviewStore
 
 C_GRID = [0.01, 0.1, 0.5, 1.0, 5.0]
 TOP_TERMS = 20
@@ -99,7 +100,13 @@ def split_store_rows(spark: SparkSession, store: DataFrame, ledger: DataFrame,
                      cap: int = 50_000) -> tuple[DataFrame, DataFrame]:
     """Training input (store, or newest manifest when it is empty), capped in id
     order, filtered to consistent rows and split; plus the filter counts."""
-    loaded = limit_rows(training_input(spark, store, ingest_manifest(ledger)), cap)
+    rows = training_input(spark, store, ingest_manifest(ledger))
+    if store.isEmpty():
+        # Processed files may repeat an id; every row counts, so each gets an id of its own.
+        copy = F.row_number().over(Window.partitionBy("id").orderBy("full_review", "rating"))
+        rows = rows.withColumn("copy", copy).withColumn(
+            "id", F.when(F.col("copy") > 1, F.concat_ws("-", "id", "copy")).otherwise(F.col("id"))).drop("copy")
+    loaded = limit_rows(rows, cap)
     # The capped, labelled split is written once (at most `cap` rows): every
     # fold and fit then reads that table instead of re-planning the cap,
     # filter and split, and lost executors re-read it instead of recomputing.
@@ -120,7 +127,7 @@ def train_classifier(spark: SparkSession, tables_dir: str, model_path: str | Non
 
 
 def train_from_store(spark: SparkSession, store: DataFrame, ledger: DataFrame, model_path: str | None = None,
-                     grid: list[float] = C_GRID, cap: int = 50_000) -> TrainingRun | None:
+                     grid: list[float] = C_GRID, cap: int = 50_000, store_version: int = 0) -> TrainingRun | None:
     """Tune, fit, evaluate and save a classifier on the store's first `cap` rows (0: all)."""
     split, counts = split_store_rows(spark, store, ledger, cap)
     split = split.persist()
@@ -134,12 +141,42 @@ def train_from_store(spark: SparkSession, store: DataFrame, ledger: DataFrame, m
     best = next(r for r in results if r["best"])
     model = M.fit(train, best["c"])
     path = model_path or new_work_path(spark, "sentiment-model")
-    M.save(model, path)
     test_acc = accuracy(model, test) if sizes.get("test") else 0.0
+    M.save(model, path, store_version)
     return TrainingRun(model, split, results, best["c"], best["mean_accuracy"], test_acc,
                        sizes.get("train", 0), sizes.get("test", 0), path, counts)
 
 
+def retrain_if_new(spark: SparkSession, store: ReviewStore, base_ledger: DataFrame, model_path: str) -> TrainingRun | None:
+    """Train on all rows of the store if loads have changed it since the newest model under `model_path`.
+
+    The new model then takes over in one step. A store that no load has
+    changed trains nothing, and neither does one without training rows. If a
+    run stops after its load, the next one makes up for the training.
+    """
+    version = store.current_version()
+    if version <= max(M.saved_models(spark, model_path).values(), default=0):
+        return None
+    return train_from_store(spark, store.read(version), store.ledger(base_ledger), model_path, cap=0, store_version=version)
+
+
+CYCLE_SCHEMA = ("files_loaded bigint, records_loaded bigint, store_rows bigint, retrained boolean, "
+                "best_c double, test_accuracy double, n_train bigint, n_test bigint")
+
+
+def run_hourly_cycle(spark: SparkSession, store: ReviewStore, landing: str, archive: str, catalog: DataFrame,
+                     base_ledger: DataFrame, country_codes: DataFrame, lexicon: DataFrame, model_path: str) -> DataFrame:
+    """The hourly cycle: load what has landed, archive it, and retrain if the store has new reviews.
+
+    Returns one row (see `CYCLE_SCHEMA`); the last four are null when nothing was trained.
+    """
+    result, _ = load_landing_folder(spark, store, landing, archive, catalog, base_ledger, country_codes, lexicon)
+    run = retrain_if_new(spark, store, base_ledger, model_path)
+    loaded = (len(result.files), result.committed_rows) if result else (0, 0)
+    trained = (run.best_c, run.test_accuracy, run.n_train, run.n_test) if run else (None,) * 4
+    return spark.createDataFrame([(*loaded, store.read().count(), run is not None, *trained)], CYCLE_SCHEMA)
+
+
 _RUNS: dict[tuple[str, str], TrainingRun | None] = {}
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +68,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def numbered_folders(spark: SparkSession, parent: str, prefix: str, marker: str | None = "_SUCCESS") -> list[int]:
+    """The numbers n of the folders `<parent>/<prefix>n` that hold the file `marker` (None: of all)."""
+    if not path_exists(spark, parent):
+        return []
+    fs, jpath = hadoop_fs(spark, parent)
+    return sorted(
+        int(s.getPath().getName()[len(prefix):]) for s in fs.listStatus(jpath)
+        if s.getPath().getName().startswith(prefix) and (marker is None or fs.exists(s.getPath().suffix(f"/{marker}")))
+    )
+
+
 def stage_table(df: DataFrame, purpose: str) -> DataFrame:
     """Write `df` as Parquet under the checkpoint root and read it back.
 
@@ -76,3 +89,15 @@ def stage_table(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def staged(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """`stage_table` for the length of a `with` block; the files go at its end."""
+    path = new_work_path(df.sparkSession, purpose)
+    try:
+        df.write.parquet(path)
+        yield df.sparkSession.read.parquet(path)
+    finally:
+        fs, jpath = hadoop_fs(df.sparkSession, path)
+        fs.delete(jpath, True)

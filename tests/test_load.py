@@ -27,7 +27,9 @@ def test_load_laws_and_replay(spark, small_tables_dir):
     assert after.count() == after.select("id").distinct().count()
     assert after.count() == base.count() + summary["inserted"]
     # Replaying the same processed rows changes nothing.
-    incoming = L.incoming_rows(L.read_processed(spark, first.processed_root), files)
+    written = L.read_processed(spark, first.processed_root)
+    assert written.exceptAll(processed.select(*written.columns)).count() == 0 and written.count() == first.committed_rows
+    incoming = L.incoming_rows(written, files)
     replay = merge_into_store(after, incoming)
     assert replay.exceptAll(after).count() == 0 and after.exceptAll(replay).count() == 0
     again = change_summary(after, processed.select("id")).first()

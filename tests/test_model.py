@@ -79,12 +79,29 @@ def test_predict_save_load(spark, tmp_path):
                for k in pred)
     with pytest.raises(ValueError):
         M.load(spark, str(tmp_path / "missing"))
-    (tmp_path / "broken").mkdir()
-    (tmp_path / "broken" / "meta").write_text("not a model")
+    broken = tmp_path / "broken" / "v=000001" / "meta"
+    broken.mkdir(parents=True)
+    (broken / "_SUCCESS").touch()
+    (broken / "part.txt").write_text("not a model")
     with pytest.raises(ValueError):
         M.load(spark, str(tmp_path / "broken"))
 
 
+def test_a_stop_while_saving_leaves_the_earlier_model(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame(DOCS, "id string, text string, target int")
+    first, second = (M.fit(rows, c, stop_words=[], min_df=1) for c in (1.0, 5.0))
+    path = str(tmp_path / "model")
+    M.save(first, path, store_version=3)
+    with monkeypatch.context() as patch:
+        patch.setattr(M.json, "dumps", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            M.save(second, path, store_version=4)
+    assert M.load(spark, path).c == 1.0 and M.saved_models(spark, path) == {1: 3}
+    assert M.save(second, path, store_version=4) == 3
+    assert M.load(spark, path).c == 5.0 and M.load(spark, path, 1).c == 1.0
+    assert M.saved_models(spark, path) == {1: 3, 3: 4}
+
+
 def test_vocabulary_min_df_and_ties(spark):
     grams = spark.createDataFrame([("1", ["x", "y", "z"]), ("2", ["x", "y", "z"]), ("3", ["y", "z", "w"])],
                                   "id string, grams array<string>")

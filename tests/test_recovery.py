@@ -42,18 +42,18 @@ def test_a_stop_at_any_step_changes_nothing(spark, tmp_path, tables, monkeypatch
 
     def stream(checkpoint):
         handler = MicroBatchIngest(store, str(tmp_path / "landing"), _catalog(spark, names), *tables,
-                                   after_load=lambda batch, result, before, incoming: calls.append((before.count(), incoming.count())))
+                                   after_load=lambda result: calls.append(result.committed_rows))
         run_to_end(start_ingest_stream(spark, handler, checkpoint, 10))
 
     checkpoint = new_work_path(spark, "checkpoint")
-    for step in ("publish", "write_manifest", "record_batch"):
+    for step in ("apply", "write_manifest", "record_batch"):
         with monkeypatch.context() as patch:
             patch.setattr(ReviewStore, step, lambda *a, **k: 1 / 0)
             with pytest.raises(Exception):
                 stream(checkpoint)
     stream(checkpoint)
     assert store.read().count() == 6
-    assert calls[-1] == (0, 6)
+    assert calls[-1] == 6
     assert {(r["raw_file"], r["records"], r["status"]) for r in store.ledger().collect()} == {(n, 3, "loaded") for n in names}
     # A second stream on the same store, with a checkpoint of its own, loads its files.
     names.append("e.csv")
