@@ -16,7 +16,7 @@ from opinio.llm.subwords import TextEncoder, Vocabulary, byte_letters
 from opinio.session import read_table
 
 _NONE = 1 << 62  # rank of a pair that never merges
-_REMEMBERED = 150_000  # words in each store of a worker: 90 MB in all
+_REMEMBERED = 350_000  # words in each store of a worker: 200 MB in all
 
 
 def rank_array_encoder(vocabulary: Vocabulary) -> Callable[[str], list[int]]:

@@ -25,7 +25,7 @@ from opinio.llm.subwords import Memory, pack_ids
 from opinio.session import read_table
 
 SPACE = "▁"  # the mark that stands for a space in pieces
-_REMEMBERED = 200_000  # words in each of two stores of a worker: 80 MB in all
+_REMEMBERED = 500_000  # words in a store of a worker: 100 MB; the second store holds few
 _LONG = 200  # symbols from which merges are taken from a heap
 _NEVER = 1 << 30
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
@@ -105,8 +105,10 @@ class PieceModel:
                 self.surface.append(model.trainer_spec.unk_surface.encode() if p.type == kind.UNKNOWN else b"")
         # Words can be encoded one by one if no piece reaches from one into the next.
         self.cuts = not any(SPACE in piece.lstrip(SPACE) for piece in plain)
-        self.words = Memory(lambda word: pack_ids(self._merge(word)), _REMEMBERED)
-        self.later = Memory(lambda word: pack_ids(self._merge(SPACE + word)), _REMEMBERED)
+        # Two characters that no piece has side by side are never merged, so a comma can be split off its word.
+        self.pairs = {piece[i : i + 2] for piece in plain for i in range(len(piece) - 1)}
+        self.words = Memory(lambda word: self._word(word, "", self.words), _REMEMBERED)
+        self.later = Memory(lambda word: self._word(word, SPACE, self.later), _REMEMBERED)
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """The normalised text, and where in the original bytes each character begins (and the last one ends)."""
@@ -144,6 +146,12 @@ class PieceModel:
             starts.insert(0, front)
         return "".join(out).replace(" ", SPACE), np.array([*starts, end], np.int64)
 
+    def _word(self, word: str, front: str, known: Memory) -> bytes:
+        """The ids of `front` and `word`; `known` has those of shorter words with the same front."""
+        if 1 < len(word) <= 64 and word[-2:] not in self.pairs:
+            return known[word[:-1]] + self.words[word[-1]]
+        return pack_ids(self._merge(front + word))
+
     def _merge(self, word: str) -> list[int]:
         rank = self.rank.get
         parts = list(word)
