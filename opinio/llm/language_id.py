@@ -8,12 +8,12 @@ languages are weighed by the bytes of its windows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ WINDOW = 256
 TRAINING_ROWS = 6_000  # documents that a network is trained on, at most; one window of each
 UNKNOWN = "und"
 _WIDTHS, _FILTERS, _SIZE = (2, 3, 4), 12, 8
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def windows(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -122,7 +122,7 @@ def test_languages_of_held_out_texts(spark):
         (i, " ".join("".join(random.choice(letters[lang], 5)) for _ in range(int(random.integers(3, 200)))), lang)
         for i in range(300) for lang in [("aa", "bb")[i % 2]]
     ]
-    docs = spark.createDataFrame([*rows, (900, None, "aa"), (901, "12 - 34", "bb"), (902, rows[0][1], None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([*rows, (900, None, "aa"), (901, "12 - 34 ² ½ Ⅷ ①", "bb"), (902, rows[0][1], None)], "doc_id long, text string, lang string")
     network = language_id.fit_languages(docs, F.col("doc_id") % 3 != 0)
     found = {r["doc_id"]: r["lang_pred"] for r in language_id.identify_languages(docs, network).collect()}
     assert np.mean([found[i] == lang for i, _, lang in rows if i % 3 == 0]) > 0.97
