@@ -146,19 +146,28 @@ def fit(rows: DataFrame, c: float = 1.0, stop_words: list[str] | None = None,
         prep.release()
 
 
-def margins(model: SentimentModel, docs: DataFrame) -> DataFrame:
-    """(id, margin) = intercept + coefficients . tfidf(text) for documents (id, text)."""
-    grams = featurize(docs, model.stop_words)
-    weights = T.tfidf(grams, model.terms.select("term", "idf"))
+def contributions(model: SentimentModel, docs: DataFrame) -> DataFrame:
+    """(id, term, weight, coefficient, contribution) of each vocabulary term in documents (id, text)."""
+    weights = T.tfidf(featurize(docs, model.stop_words), model.terms.select("term", "idf"))
     coef = bounded_broadcast(model.terms.select("term", "coefficient"), T.MAX_TERMS * 10)
-    dots = weights.join(coef, "term").groupBy("id").agg(F.sum(F.col("weight") * F.col("coefficient")).alias("_dot"))
+    return weights.join(coef, "term").select(
+        "id", "term", "weight", "coefficient", (F.col("weight") * F.col("coefficient")).alias("contribution"))
+
+
+def margins(model: SentimentModel, docs: DataFrame) -> DataFrame:
+    """(id, margin, known) for documents (id, text).
+
+    margin = intercept + coefficients . tfidf(text); known: whether the text holds a vocabulary term.
+    """
+    dots = contributions(model, docs).groupBy("id").agg(F.sum("contribution").alias("_dot"))
     return docs.select("id").join(dots, "id", "left").select(
-        "id", (F.lit(model.intercept) + F.coalesce(F.col("_dot"), F.lit(0.0))).alias("margin")
+        "id", (F.lit(model.intercept) + F.coalesce(F.col("_dot"), F.lit(0.0))).alias("margin"),
+        F.col("_dot").isNotNull().alias("known"),
     )
 
 
 def predict(model: SentimentModel, docs: DataFrame) -> DataFrame:
-    """(id, prediction, sentiment, confidence): class 1 when margin > 0;
+    """(id, prediction, sentiment, confidence, known): class 1 when margin > 0;
     confidence is 100 times the predicted class's probability."""
     m = margins(model, docs)
     p1 = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
@@ -168,6 +177,7 @@ def predict(model: SentimentModel, docs: DataFrame) -> DataFrame:
         F.when(positive, 1).otherwise(0).alias("prediction"),
         F.when(positive, "POSITIVE").otherwise("NEGATIVE").alias("sentiment"),
         (F.lit(100.0) * F.when(positive, p1).otherwise(F.lit(1.0) - p1)).alias("confidence"),
+        "known",
     )
 
 

@@ -116,14 +116,13 @@ def tfidf(grams: DataFrame, idf: DataFrame, col: str = "grams") -> DataFrame:
     """(id, term, tf, weight): sublinear TF-IDF, L2-normalised per document.
 
     raw = (1 + ln tf) * idf over vocabulary terms; weight = raw / sqrt(sum raw^2).
-    Documents are hash-partitioned by id once, so the term counts and the
-    per-document norm reuse that partitioning without another shuffle.
+    Terms outside the vocabulary go before anything is shuffled. What is left is
+    hash-partitioned by id once, which serves the term counts and the
+    per-document norm alike.
     """
-    by_doc = grams.select("id", col).repartition("id")
-    tf = term_frequencies(by_doc, col)
     terms = bounded_broadcast(idf.select("term", "idf"), MAX_TERMS * 10)
-    raw = tf.join(terms, "term", "inner").withColumn(
-        "_raw", (F.lit(1.0) + F.log(F.col("tf").cast("double"))) * F.col("idf")
-    )
+    known = grams.select("id", F.explode(col).alias("term")).join(terms, "term").repartition("id")
+    tf = known.groupBy("id", "term", "idf").agg(F.count(F.lit(1)).cast("int").alias("tf"))
+    raw = tf.withColumn("_raw", (F.lit(1.0) + F.log(F.col("tf").cast("double"))) * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy("id")))
     return raw.select("id", "term", "tf", (F.col("_raw") / norm).alias("weight"))

@@ -241,14 +241,48 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def run_predict_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """POSITIVE/NEGATIVE and confidence for each distinct prediction request."""
-    run = require_run(trained(spark, tables_dir))
-    model = M.load(spark, run.path)
+def run_predict_sentiment(spark: SparkSession, tables_dir: str, model_path: str | None = None,
+                          number: int | None = None) -> DataFrame:
+    """POSITIVE/NEGATIVE and confidence for each distinct prediction request.
+
+    Answers come from the newest model saved under `model_path`, or from an
+    earlier one by its number; without a path a model is trained first.
+    """
+    model = M.load(spark, model_path or require_run(trained(spark, tables_dir)).path, number)
     pred = M.predict(model, _requests(spark, tables_dir).select("id", "text"))
     return pred.select(F.col("id").alias("request_id"), "sentiment", "confidence")
 
 
+def run_prediction_explanation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vocabulary terms of every request and how far each pushes its answer up or down."""
+    model = M.load(spark, require_run(trained(spark, tables_dir)).path)
+    terms = M.contributions(model, _requests(spark, tables_dir).select("id", "text"))
+    return terms.withColumnRenamed("id", "request_id").withColumn("intercept", F.lit(model.intercept))
+
+
+def compare_models(old: M.SentimentModel, new: M.SentimentModel, docs: DataFrame) -> DataFrame:
+    """Both models' answers to documents (id, text), and whether they differ."""
+    def answers(model: M.SentimentModel, name: str) -> DataFrame:
+        return M.predict(model, docs).select(
+            "id", F.col("sentiment").alias(f"{name}_sentiment"), F.col("confidence").alias(f"{name}_confidence"))
+
+    return answers(old, "old").join(answers(new, "new"), "id").withColumn(
+        "changed", F.col("old_sentiment") != F.col("new_sentiment"))
+
+
+def run_compare_saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request answered by a model of the previous store snapshot and by one of the present store.
+
+    Both learn from all rows of their snapshot and are saved and loaded again before they answer.
+    """
+    ledger = read_table(spark, tables_dir, "load_ledger")
+    old, new = [
+        M.load(spark, require_run(train_from_store(spark, read_table(spark, tables_dir, name), ledger, cap=0)).path)
+        for name in ("review_store_previous", "review_store")
+    ]
+    return compare_models(old, new, _requests(spark, tables_dir).select("id", "text")).withColumnRenamed("id", "request_id")
+
+
 def run_model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the saved and reloaded model predicts exactly like the fitted one."""
     run = require_run(trained(spark, tables_dir))

@@ -14,6 +14,7 @@ TABLES = (
     "landing_files",
     "load_ledger",
     "review_store",
+    "review_store_previous",
     "lexicon",
     "country_codes",
     "prediction_requests",
