@@ -269,6 +269,30 @@ def _normalise(s: Column) -> Column:
     return F.round(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), score)), 4)
 
 
+def _token_valences(docs: DataFrame, lexicon: DataFrame, keys: list[str], text_col: str) -> DataFrame:
+    """Every token with its lexicon valence `_v0` and its valence `_valence` after the context rules."""
+    lex = lexicon.select("token", "valence")
+    ship = F.broadcast if is_small(lex, MAX_LEXICON_ROWS) else (lambda d: d)
+    sides = {k: ship(_lexicon_side(lex, f"_k{k}", f"_v{k}")) for k in range(4)}
+    tok = _explode_tokens(docs, keys, text_col, with_context=True)
+    tok = tok.select("*", *[F.lower(F.col(f"_{n}")).alias(f"_l{n}") for n in _NEIGHBOURS])
+    tok = tok.join(sides[0], F.col("_lw") == F.col("_k0"), "left")
+    for k in (1, 2, 3):
+        tok = tok.join(sides[k], F.col(f"_lp{k}") == F.col(f"_k{k}"), "left")
+    return _context_valence(tok)
+
+
+def trace_polarity(docs: DataFrame, lexicon: DataFrame, keys: list[str], text_col: str = "full_review") -> DataFrame:
+    """(keys..., position, token, valence, rule_valence) of every token that the lexicon has.
+
+    `position` counts all tokens of the text from 0. The sum of a text's
+    `rule_valence`, after emphasis by '!' and '?', is what `score_polarity` normalises.
+    """
+    return _token_valences(docs, lexicon, keys, text_col).where(F.col("_v0").isNotNull()).select(
+        *keys, F.col("_pos").alias("position"), F.col("_w").alias("token"), F.col("_v0").alias("valence"),
+        F.col("_valence").alias("rule_valence"))
+
+
 def score_polarity(
     docs: DataFrame,
     lexicon: DataFrame,
@@ -281,15 +305,7 @@ def score_polarity(
     `keys` must identify rows of `docs` uniquely. Rows without lexicon hits
     score 0.
     """
-    lex = lexicon.select("token", "valence")
-    ship = F.broadcast if is_small(lex, MAX_LEXICON_ROWS) else (lambda d: d)
-    sides = {k: ship(_lexicon_side(lex, f"_k{k}", f"_v{k}")) for k in range(4)}
-    tok = _explode_tokens(docs, keys, text_col, with_context=True)
-    tok = tok.select("*", *[F.lower(F.col(f"_{n}")).alias(f"_l{n}") for n in _NEIGHBOURS])
-    tok = tok.join(sides[0], F.col("_lw") == F.col("_k0"), "left")
-    for k in (1, 2, 3):
-        tok = tok.join(sides[k], F.col(f"_lp{k}") == F.col(f"_k{k}"), "left")
-    sums = _context_valence(tok).groupBy(*keys).agg(
+    sums = _token_valences(docs, lexicon, keys, text_col).groupBy(*keys).agg(
         F.sum("_valence").alias("_sum"),
         F.count("_v0").alias("_hits"),
     )

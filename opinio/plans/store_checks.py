@@ -1,6 +1,6 @@
-"""Checks of what loads did to the store: changes between snapshots, and reviews lost to shared ids.
+"""Checks of the store: broken load rules, changes between snapshots, and reviews lost to shared ids.
 
-Neither job shuffles review texts. They are compared by SHA-256 digests, which
+No job here shuffles review texts. They are compared by SHA-256 digests, which
 are made where the rows are read.
 """
 
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from opinio.functions.text import null_if_missing
 from opinio.operators import cleaning as C
+from opinio.operators.joins import bounded_broadcast
 from opinio.plans.raw_rows import REVIEW_ID_SQL, rows_with_text
 from opinio.plans.sql_fragments import DISTINCT_REVIEWS_SQL, clean
-from opinio.session import read_table
+from opinio.session import new_work_path, read_table
 from opinio.sources.store import STORE_COLUMNS
 
 # Snapshots are compared in this many parts first; only parts that differ are joined.
@@ -124,3 +125,61 @@ FROM ({REVIEW_ID_SQL}) k
 JOIN (SELECT source_file, row_seq, {clean('review_text')} AS text FROM ({DISTINCT_REVIEWS_SQL})) t USING (source_file, row_seq)
 GROUP BY k.id HAVING count(DISTINCT t.text) > 1
 """
+
+
+def broken_rules() -> dict[str, Column]:
+    """For each load rule, whether a stored row breaks it; `known_country` is its country if that is a known name."""
+    text = lambda c: F.coalesce(F.col(c), F.lit(""))
+    name = F.when(text("reviewer_name") == "", "nan").otherwise(F.col("reviewer_name"))
+    day = F.coalesce(F.col("review_date").cast("date").cast("string"), F.lit("NaT"))
+    key = F.sha2(F.concat_ws("|", name, F.coalesce(F.col("rating").cast("string"), F.lit("")), day, F.substring(text("review_title"), 1, 50)), 256)
+    score, label = F.when(~F.isnan("polarity_score"), F.col("polarity_score")), F.col("sentiment_label")
+    return {
+        "id": F.col("id") != key,
+        "country": (F.col("country") != C.DEFAULT_COUNTRY) & F.col("known_country").isNull(),
+        "rating": ~F.coalesce(F.col("rating").between(0, 5), F.lit(False)),
+        "full_review": text("full_review") != F.concat(text("review_title"), F.lit(" "), text("review_text")),
+        "score": score.isNull() | ~score.between(-1, 1) | ((score > -0.05) & (score < 0.05)),
+        "label": ((score >= 0.05) & ~label.eqNullSafe(F.lit(1))) | ((score <= -0.05) & ~label.eqNullSafe(F.lit(0))),
+        "label_text": ~F.col("sentiment_text").eqNullSafe(F.when(label == 1, "Positive").when(label == 0, "Negative"))
+        | label.isNull() | ~label.isin(0, 1),
+    }
+
+
+def audit_store(store: DataFrame, country_codes: DataFrame, aside: str) -> DataFrame:
+    """(rule, violations) of every load rule, over all stored reviews.
+
+    The offending ids are written to the folder `aside` as (id, rule), one row
+    for each rule that a review breaks; the store stays as it is.
+    """
+    names = bounded_broadcast(country_codes.select(F.col("name").alias("known_country")).distinct())
+    rules = broken_rules()
+    broken = F.array_compact(F.array(*[F.when(breaks, F.lit(rule)) for rule, breaks in rules.items()]))
+    store.join(names, F.col("country") == F.col("known_country"), "left").select("id", F.explode(broken).alias("rule")).write.parquet(aside)
+    spark = store.sparkSession
+    found = spark.read.schema("id string, rule string").parquet(aside).groupBy("rule").agg(F.count("*").alias("n"))
+    every = spark.createDataFrame([(rule,) for rule in rules], "rule string")
+    return every.join(found, "rule", "left").select("rule", F.coalesce("n", F.lit(0)).cast("bigint").alias("violations"))
+
+
+def run_store_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many stored reviews break each load rule."""
+    return audit_store(read_table(spark, tables_dir, "review_store"), read_table(spark, tables_dir, "country_codes"),
+                       new_work_path(spark, "store-audit"))
+
+
+STORE_AUDIT_SQL = """
+WITH s AS (
+  SELECT *, coalesce(review_title, '') AS title, CASE WHEN isnan(polarity_score) THEN NULL ELSE polarity_score END AS score
+  FROM review_store)
+SELECT 'id' AS rule, count(*) FILTER (id <> sha256(coalesce(nullif(reviewer_name, ''), 'nan') || '|' || coalesce(rating::VARCHAR, '')
+  || '|' || coalesce(strftime(review_date, '%Y-%m-%d'), 'NaT') || '|' || substr(title, 1, 50)))::BIGINT AS violations FROM s
+UNION ALL SELECT 'country', count(*) FILTER (country <> 'Do not mention' AND country NOT IN (SELECT name FROM country_codes)) FROM s
+UNION ALL SELECT 'rating', count(*) FILTER (rating IS NULL OR rating < 0 OR rating > 5) FROM s
+UNION ALL SELECT 'full_review', count(*) FILTER (coalesce(full_review, '') <> title || ' ' || coalesce(review_text, '')) FROM s
+UNION ALL SELECT 'score', count(*) FILTER (score IS NULL OR abs(score) > 1 OR abs(score) < 0.05) FROM s
+UNION ALL SELECT 'label', count(*) FILTER (score >= 0.05 AND sentiment_label IS DISTINCT FROM 1
+  OR score <= -0.05 AND sentiment_label IS DISTINCT FROM 0) FROM s
+UNION ALL SELECT 'label_text', count(*) FILTER (NOT coalesce(sentiment_label = 1 AND sentiment_text = 'Positive'
+  OR sentiment_label = 0 AND sentiment_text = 'Negative', false)) FROM s
+"""

@@ -165,8 +165,8 @@ def run_lexicon_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 _PUNCT = "!\"#$%&''()*+,\\-./:;<=>?@\\[\\\\\\]^_`{|}~"
-LEXICON_POLARITY_SQL = f"""
-WITH tok AS (
+# Every token of every stored review, as the lexicon scorers split texts.
+LEXICON_TOKENS_SQL = f"""
   SELECT id, unnest(list_filter(
     list_transform(
       list_filter(regexp_split_to_array(coalesce(full_review, ''),
@@ -176,7 +176,9 @@ WITH tok AS (
                      THEN t ELSE regexp_replace(t, '^[{_PUNCT}]+|[{_PUNCT}]+$', '', 'g') END),
     lambda t: length(t) > 1)) AS w
   FROM review_store
-), s AS (
+"""
+LEXICON_POLARITY_SQL = f"""
+WITH tok AS ({LEXICON_TOKENS_SQL}), s AS (
   SELECT id, sum(l.valence) AS s, count(*) AS hits
   FROM tok JOIN lexicon l ON l.token = lower(tok.w) GROUP BY id
 )

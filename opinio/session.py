@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -80,6 +81,9 @@ def numbered_folders(spark: SparkSession, parent: str, prefix: str, marker: str
     )
 
 
+_STAGED: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 def stage_table(df: DataFrame, purpose: str) -> DataFrame:
     """Write `df` as Parquet under the checkpoint root and read it back.
 
@@ -89,7 +93,16 @@ def stage_table(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = new_work_path(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    table = df.sparkSession.read.parquet(path)
+    _STAGED[table] = path
+    return table
+
+
+def drop_staged(*tables: DataFrame) -> None:
+    """Delete the files of tables that `stage_table` returned, once nothing reads them any more."""
+    for table in tables:
+        fs, jpath = hadoop_fs(table.sparkSession, _STAGED.pop(table))
+        fs.delete(jpath, True)
 
 
 @contextmanager

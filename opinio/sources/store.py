@@ -119,16 +119,32 @@ class ReviewStore:
         return rows.join(ids, "id", "left_anti").unionByName(
             touched.withColumn("place", F.row_number().over(newest)).where("place = 1").drop("place", "v"))
 
-    def read(self, version: int | None = None) -> DataFrame:
-        return self._with_origin(self.current_version() if version is None else version).select(*STORE_COLUMNS)
+    def read(self, version: int | None = None, with_origin: bool = False) -> DataFrame:
+        rows = self._with_origin(self.current_version() if version is None else version)
+        return rows if with_origin else rows.select(*STORE_COLUMNS)
+
+    def _next_version(self) -> int:
+        """A number that no change set or snapshot has, not even one that a stop left unfinished."""
+        return 1 + max(n for folder in (self.changes, self.snapshots) for n in [0, *numbered_folders(self.spark, folder, "v=", None)])
+
+    def replace(self, rows: DataFrame, touched: DataFrame) -> int:
+        """Publish `rows`, read `with_origin`, as the whole store; returns the new version.
+
+        `touched`: the earlier rows that were changed or removed. They become the
+        version's change set, which tells running counts what to count again,
+        and which makes the snapshot valid, as it is written last.
+        """
+        version = self._next_version()
+        rows.select(*STORE_COLUMNS, *ORIGIN).write.mode("errorifexists").parquet(f"{self.snapshots}/v={version:06d}")
+        touched.select(*STORE_COLUMNS, *ORIGIN).write.mode("errorifexists").parquet(f"{self.changes}/v={version:06d}")
+        return version
 
     def apply(self, rows: DataFrame) -> int:
         """Write incoming rows, one for each id, as the next version; returns its number.
 
-        `rows` has the store's columns, `arrived_at` and `source_file`. The
-        number of a version that a stop left unfinished is not used again.
+        `rows` has the store's columns, `arrived_at` and `source_file`.
         """
-        version = max(numbered_folders(self.spark, self.changes, "v=", None), default=0) + 1
+        version = self._next_version()
         rows.select(*STORE_COLUMNS, *ORIGIN).write.mode("errorifexists").parquet(f"{self.changes}/v={version:06d}")
         if self._grown(version):
             self.compact(version)

@@ -1,6 +1,7 @@
 import pytest
 
 from opinio.operators.upsert import conform_store_rows
+from opinio.plans import lexicon_jobs as L
 from opinio.plans import store_checks as S
 from opinio.session import read_table
 from tests.conftest import assert_same_rows, duck_views, sql_table_dirs
@@ -8,6 +9,8 @@ from tests.conftest import assert_same_rows, duck_views, sql_table_dirs
 CASES = [
     (S.run_store_snapshot_diff, S.STORE_SNAPSHOT_DIFF_SQL),
     (S.run_shared_review_ids, S.SHARED_REVIEW_IDS_SQL),
+    (S.run_store_audit, S.STORE_AUDIT_SQL),
+    (L.run_lexicon_gaps, L.LEXICON_GAPS_SQL),
 ]
 
 
