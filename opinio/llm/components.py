@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opinio.session import stage_table
+from opinio.session import drop_staged, stage_table
 
 
 def _hook(edges: DataFrame) -> DataFrame:
@@ -40,7 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges and rows with a null end are allowed and ignored. Returns
     (node, component), where component is the smallest node reachable; nodes
     without an edge to another node are absent. Every round is written to
-    the shared checkpoint folder, so a lost executor costs one round at most.
+    the shared checkpoint folder, so a lost executor costs one round at most;
+    the round before it is deleted then.
     """
     a, b = edges.columns[:2]
     state = stage_table(
@@ -55,4 +56,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return state.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
                 state.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
             )
-        before, state = after, stage_table(_round(state), "components")
+        last, state = state, stage_table(_round(state), "components")
+        drop_staged(last)
+        before = after
