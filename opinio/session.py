@@ -105,6 +105,21 @@ def drop_staged(*tables: DataFrame) -> None:
         fs.delete(jpath, True)
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Within the block, delete each query's shuffle files when it ends, not when the driver next collects garbage.
+
+    For jobs that write every intermediate table and run no DataFrame twice.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 @contextmanager
 def staged(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """`stage_table` for the length of a `with` block; the files go at its end."""
