@@ -78,6 +78,11 @@ class _Shard:
     def text(self) -> np.ndarray:
         return np.concatenate([*self.parts, np.zeros(1, np.int32)])
 
+    def close(self) -> None:
+        """Free what only adding words needs."""
+        self.parts = [self.text()[:-1]]
+        self.numbers.clear()
+
 
 def _shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[_Shard]:
     """All documents' words; a phrase of `length` words lies in exactly one shard."""
@@ -87,18 +92,25 @@ def _shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[_Shard]:
             last: list[bytes] = []
             for words in _words(text.as_py() or ""):
                 if shard.size + len(words) >= SHARD:
+                    shard.close()
                     yield shard
                     shard = _Shard()
                     shard.add(group, last)
                 shard.add(group, words)
                 last = (last + words)[1 - length :] if length > 1 else []
             shard.add(group, [b","])
+    shard.close()
     yield shard
 
 
 def _order(keys: np.ndarray) -> np.ndarray:
     """The stable order of at most `SHARD` keys of up to twice `_BITS` bits: sorting packed integers beats `argsort`."""
-    return np.sort(keys.astype(np.int64) << _BITS | np.arange(len(keys))) & (1 << _BITS) - 1
+    packed = keys.astype(np.int64)
+    packed <<= _BITS
+    packed |= np.arange(len(keys), dtype=np.int32)
+    packed.sort()
+    packed &= (1 << _BITS) - 1
+    return packed.astype(np.int32)
 
 
 class _Index:
@@ -106,7 +118,7 @@ class _Index:
 
     def __init__(self, text: np.ndarray, depth: int):
         padded = np.concatenate([text, np.zeros(depth, text.dtype)])
-        before = np.arange(len(text))
+        before = np.arange(len(text), dtype=np.int32)
         for i in reversed(range(depth)):
             before = before[_order(padded[before + i])]
         self.symbols = text[before - 1]
@@ -120,17 +132,21 @@ class _Index:
         Returns (interval, word, start, start in the other index, size).
         """
         ends = np.cumsum(sizes)
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        rows = np.arange(len(owner)) + np.repeat(starts - ends + sizes, sizes)
-        key = owner << _BITS | self.symbols[rows]
+        rows = np.repeat((starts - ends + sizes).astype(np.int32), sizes)
+        rows += np.arange(len(rows), dtype=np.int32)
+        key = np.repeat(np.arange(len(sizes)), sizes)
+        key <<= _BITS
+        key |= self.symbols[rows]
         order = _order(key)
-        key = key[order]
-        first = np.flatnonzero(np.concatenate([np.ones(min(1, len(key)), bool), key[1:] != key[:-1]]))
-        interval, word = key[first] >> _BITS, key[first] & (1 << _BITS) - 1
+        key.sort()
+        first = np.flatnonzero(np.concatenate([np.ones(min(1, len(key)), bool), key[1:] != key[:-1]])).astype(np.int32)
+        places, total, key = self.places[rows[order[first]]], len(key), key[first]
+        del rows, order
+        interval, word = (key >> _BITS).astype(np.int32), (key & (1 << _BITS) - 1).astype(np.int32)
         found = (
-            interval, word, self.places[rows[order[first]]],
+            interval, word, places,
             # Smaller words in the interval come first in the other index too.
-            others[interval] + first - (ends - sizes)[interval], np.diff(np.append(first, len(key))),
+            (others[interval] + first - (ends - sizes)[interval]).astype(np.int32), np.diff(np.append(first, np.int32(total))),
         )
         return tuple(x[word > 0] for x in found)
 
@@ -157,13 +173,14 @@ def phrases_of(shard: _Shard, length: int, frequent: np.ndarray | None = None) -
     text = shard.text()
     sizes = np.bincount(text, minlength=len(shard.words))
     starts = np.cumsum(sizes) - sizes
-    columns = [np.flatnonzero(sizes[1:]) + 1]
+    columns = [(np.flatnonzero(sizes[1:]) + 1).astype(np.int32)]
     sizes, starts = sizes[columns[0]], starts[columns[0]]
     others = starts
     if frequent is not None:
         hashes = np.array([_word_hash(g, w) for g, w in zip(shard.groups, shard.words)], np.uint64)
     left = _Index(text, length) if length > 2 else None
     right = _Index(text[::-1], length) if length > 1 else None
+    del text
     for grown in range(1, length + 1):
         if grown > 1 and grown % 2 == 0:
             interval, word, others, starts, sizes = right.extend(others, starts, sizes)
@@ -196,7 +213,10 @@ def count_phrases(docs: DataFrame, length: int, frequent: np.ndarray | None = No
             for i in range(0, len(sizes), 1 << 16):
                 part = [pa.array(c[i : i + (1 << 16)]) for c in columns]
                 phrase = pc.binary_join_element_wise(*[words.take(p) for p in part], " ")
-                yield pa.RecordBatch.from_arrays([groups.take(part[0]), phrase, pa.array(sizes[i : i + (1 << 16)])], ["group", "phrase", "n"])
+                n = pa.array(sizes[i : i + (1 << 16)], pa.int64())
+                yield pa.RecordBatch.from_arrays([groups.take(part[0]), phrase, n], ["group", "phrase", "n"])
+            # Before the next shard is read.
+            del shard, columns, sizes, words, groups
 
     found = docs.select("group", "text").mapInArrow(count, "group string, phrase string, n long")
     return found.groupBy("group", "phrase").agg(F.sum("n").alias("n"))

@@ -1,6 +1,7 @@
 """Collocations against counting every phrase directly."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -72,3 +73,15 @@ def test_phrases_that_cross_shards_count_once(monkeypatch):
 
 def test_no_documents(spark):
     assert collocations.find_collocations(spark.createDataFrame([], "group string, text string")).count() == 0
+
+
+def test_memory_for_each_word_of_a_shard_is_bounded():
+    """Workers hold a whole shard, so its size times this is what each of them needs."""
+    text = " ".join(map(str, np.random.default_rng(3).integers(0, 30_000, 200_000)))
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array([text])], ["group", "text"])
+    shard = next(collocations._shards(iter([batch]), 3))
+    tracemalloc.start()
+    collocations.phrases_of(shard, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 128 * shard.size
