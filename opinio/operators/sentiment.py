@@ -80,8 +80,6 @@ IDIOMS = {
     "hand to mouth": -2.0,
 }
 
-PUNCT_CLASS = "[" + "".join("\\" + ch for ch in string.punctuation) + "]"
-
 # Largest lexicon that is broadcast to the scoring tasks.
 MAX_LEXICON_ROWS = 200_000
 
@@ -92,12 +90,8 @@ def tokenize_for_lexicon(text: Column) -> Column:
     drop one-character tokens. Null text gives an empty array."""
     parts = F.split(F.coalesce(text, F.lit("")), f"{WHITESPACE_CLASS}+")
     parts = F.filter(parts, lambda t: t != "")
-    stripped = F.transform(
-        parts,
-        lambda t: F.when(
-            F.length(F.regexp_replace(t, f"^{PUNCT_CLASS}+|{PUNCT_CLASS}+$", "")) <= 2, t
-        ).otherwise(F.regexp_replace(t, f"^{PUNCT_CLASS}+|{PUNCT_CLASS}+$", "")),
-    )
+    marks = F.lit(string.punctuation)
+    stripped = F.transform(parts, lambda t: F.when(F.length(F.btrim(t, marks)) <= 2, t).otherwise(F.btrim(t, marks)))
     return F.filter(stripped, lambda t: F.length(t) > 1)
 
 
@@ -119,39 +113,20 @@ def _explode_tokens(docs: DataFrame, keys: list[str], text_col: str, with_contex
     toks = docs.select(*keys, tokenize_for_lexicon(F.col(text_col)).alias("_toks"))
     if not with_context:
         return toks.select(*keys, F.posexplode_outer("_toks").alias("_pos", "_w"))
-
-    def at(offset):
-        return lambda t, i: F.get(F.col("_toks"), i + offset)
-
-    ctx = F.transform(
-        F.col("_toks"),
-        lambda t, i: F.struct(
-            t.alias("w"),
-            at(-1)(t, i).alias("p1"),
-            at(-2)(t, i).alias("p2"),
-            at(-3)(t, i).alias("p3"),
-            at(1)(t, i).alias("n1"),
-            at(2)(t, i).alias("n2"),
-        ),
-    )
-    n_caps = F.size(F.filter(F.col("_toks"), _is_upper))
-    n = F.size("_toks")
     doc = toks.select(
         *keys,
-        ctx.alias("_ctx"),
-        ((n - n_caps > 0) & (n - n_caps < n)).alias("_cap_diff"),
+        "_toks",
+        (F.exists("_toks", _is_upper) & F.exists("_toks", lambda t: ~_is_upper(t))).alias("_cap_diff"),
         (F.array_position(F.transform("_toks", F.lower), "but") - 1).alias("_but"),
     )
-    # The outer explode keeps Catalyst from inferring a size(_ctx) > 0 filter
-    # and pushing it below this projection, which would inline the tokenizer
-    # into every neighbour lookup. A document without tokens yields one row
-    # whose token is null, which scores nothing.
-    return doc.select(*keys, "_cap_diff", "_but", F.posexplode_outer("_ctx").alias("_pos", "_t")).select(
-        *keys, "_cap_diff", "_but", "_pos",
-        *[F.col(f"_t.{f}").alias(f"_{f}") for f in ("w", "p1", "p2", "p3", "n1", "n2")],
-    )
+    # The outer explode keeps Catalyst from inferring a size(_toks) > 0 filter
+    # and pushing it below this projection, which would inline the tokenizer.
+    # A document without tokens yields one row whose token is null.
+    return doc.select(*keys, "_toks", "_cap_diff", "_but", F.posexplode_outer("_toks").alias("_pos", "_w"))
 
 
+# The tokens that the context rules look at, by their distance.
+_CONTEXT = {"p1": -1, "p2": -2, "p3": -3, "n1": 1, "n2": 2}
 _NEIGHBOURS = ("w", "p1", "p2", "p3")
 
 
@@ -270,13 +245,17 @@ def _normalise(s: Column) -> Column:
 
 
 def _token_valences(docs: DataFrame, lexicon: DataFrame, keys: list[str], text_col: str) -> DataFrame:
-    """Every token with its lexicon valence `_v0` and its valence `_valence` after the context rules."""
+    """Every token of the lexicon with its valence there, `_v0`, and its valence `_valence` after the context rules.
+
+    Other tokens have no valence of their own, so the rules run on the few that are left.
+    """
     lex = lexicon.select("token", "valence")
     ship = F.broadcast if is_small(lex, MAX_LEXICON_ROWS) else (lambda d: d)
     sides = {k: ship(_lexicon_side(lex, f"_k{k}", f"_v{k}")) for k in range(4)}
     tok = _explode_tokens(docs, keys, text_col, with_context=True)
-    tok = tok.select("*", *[F.lower(F.col(f"_{n}")).alias(f"_l{n}") for n in _NEIGHBOURS])
-    tok = tok.join(sides[0], F.col("_lw") == F.col("_k0"), "left")
+    tok = tok.withColumn("_lw", F.lower("_w")).join(sides[0], F.col("_lw") == F.col("_k0"))
+    tok = tok.select("*", *[F.get("_toks", F.col("_pos") + distance).alias(f"_{n}") for n, distance in _CONTEXT.items()]).drop("_toks")
+    tok = tok.select("*", *[F.lower(F.col(f"_{n}")).alias(f"_l{n}") for n in _NEIGHBOURS if n != "w"])
     for k in (1, 2, 3):
         tok = tok.join(sides[k], F.col(f"_lp{k}") == F.col(f"_k{k}"), "left")
     return _context_valence(tok)
@@ -305,10 +284,7 @@ def score_polarity(
     `keys` must identify rows of `docs` uniquely. Rows without lexicon hits
     score 0.
     """
-    sums = _token_valences(docs, lexicon, keys, text_col).groupBy(*keys).agg(
-        F.sum("_valence").alias("_sum"),
-        F.count("_v0").alias("_hits"),
-    )
+    sums = _token_valences(docs, lexicon, keys, text_col).groupBy(*keys).agg(F.sum("_valence").alias("_sum"))
     excl = F.least(_count_char(F.col(text_col), "!"), F.lit(EXCLAIM_MAX)) * EXCLAIM_STEP
     qn = _count_char(F.col(text_col), "?")
     quest = F.when(qn > 3, F.lit(QUESTION_MAX)).when(qn > 1, qn * QUESTION_STEP).otherwise(F.lit(0.0))
@@ -320,7 +296,7 @@ def score_polarity(
     # shuffle; the documents are shuffled once, for this join, and the sums
     # side is hashed so the documents need no sort.
     return docs.join(sums.hint("shuffle_hash"), keys, "left").withColumn(out, _normalise(adjusted)).drop(
-        "_sum", "_hits")
+        "_sum")
 
 
 def score_lexicon_sum(

@@ -2,6 +2,7 @@
 
 import pytest
 
+from opinio.operators import sentiment
 from opinio.operators.sentiment import score_lexicon_sum, score_polarity
 from opinio.session import read_table
 from tests import vader_brute
@@ -70,3 +71,10 @@ def test_lexicon_sum_ignores_order_and_case(spark, tables_dir):
     assert rows[1]["score"] == rows[2]["score"] and rows[1]["hits"] == 2
     assert rows[3]["hits"] == 0 and rows[3]["score"] == 0.0 and rows[3]["label"] == -1
     assert rows[4]["label"] == -1
+
+
+def test_context_rules_run_on_lexicon_tokens_only(spark):
+    lex = spark.createDataFrame([("great", 3.1), ("bad", -2.5)], "token string, valence double")
+    docs = spark.createDataFrame([(1, "The kettle is not great, the lid is BAD"), (2, "A kettle")], "id int, full_review string")
+    found = sentiment._token_valences(docs, lex, ["id"], "full_review").collect()
+    assert sorted((r["id"], r["_pos"], r["_w"]) for r in found) == [(1, 4, "great"), (1, 8, "BAD")]
