@@ -169,6 +169,16 @@ def test_near_copies_are_found_among_lines_that_share_a_passage(spark):
     assert _lines_left(spark, lines + [line[:-6] + _text(random, 6) for line in lines]) == len(lines)
 
 
+def test_lines_that_only_share_a_passage_are_not_compared_in_full(spark, monkeypatch):
+    random = np.random.default_rng(1)
+    passage = _text(random, 120)
+    lines = [f"{passage} {_text(random, 80)}" for _ in range(300)]
+    compared, compare = [], line_dedup._alike
+    monkeypatch.setattr(line_dedup, "_alike", lambda pairs, texts: compared.append(pairs.count()) or compare(pairs, texts))
+    assert _lines_left(spark, lines) == len(lines)
+    assert sum(compared[1:]) < len(lines)
+
+
 @pytest.mark.parametrize("length", [32, 40, 65, 100, 200])
 def test_near_copies_of_any_length_are_found(spark, length):
     """Copies with another end, little above the least similarity."""
