@@ -125,3 +125,17 @@ def _na(v):
         return bool(pd.isna(v))
     except (TypeError, ValueError):
         return False
+
+
+def test_incoming_reviews_are_computed_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def key(n):
+        made.add(1)
+        return str(n)
+
+    incoming = spark.range(6).select(key("id").alias("id"))
+    row = change_summary(spark.createDataFrame([("1",), ("9",)], "id string"), incoming).first().asDict()
+    assert row == {"inserted": 5, "updated": 1, "untouched": 1, "store_rows_after": 7}
+    assert made.value == 6
