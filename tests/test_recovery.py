@@ -86,6 +86,38 @@ def test_an_unreadable_file_fails_alone_and_is_tried_again(spark, tmp_path, tabl
     assert store.read().count() == 6 and not list((tmp_path / "landing").glob("*.csv"))
 
 
+def test_unreadable_files_are_found_together(spark, tmp_path, monkeypatch):
+    """Every other file is damaged on purpose: its checksum does not fit."""
+    names = [f"f {i}+.csv" for i in range(8)]
+    folder = tmp_path / "landing"
+    _landing(folder, names)
+    (folder / names[0]).write_bytes(b"\xef\xbb\xbf" + (folder / names[0]).read_bytes().rstrip())  # a byte order mark, no last line end
+    for name in names[1::2]:
+        (folder / f".{name}.crc").write_bytes(b"crc\0" + (512).to_bytes(4, "big") + b"\xff\0\xff\0")
+    scan, scans = csv_files.scan_landed_csv, []
+    monkeypatch.setattr(csv_files, "scan_landed_csv", lambda *a, **k: scans.append(1) or scan(*a, **k))
+    rows, failed = csv_files.scan_readable_csv(spark, str(folder), _catalog(spark, names))
+    assert failed == names[1::2]
+    assert {r["source_file"]: r["count"] for r in rows.groupBy("source_file").count().collect()} == dict.fromkeys(names[::2], 3)
+    assert len(scans) == 2
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path, tables):
+    names = [f"{i}.csv" for i in range(9)]
+    _landing(tmp_path / "landing", names)
+
+    def batches(**bound):
+        store = ReviewStore(spark, new_work_path(spark, "store"))
+        handler = MicroBatchIngest(store, str(tmp_path / "landing"), _catalog(spark, names), *tables)
+        run_to_end(start_ingest_stream(spark, handler, new_work_path(spark, "checkpoint"), **bound))
+        assert store.read().count() == 27
+        return [len(r.files) for r in handler.results]
+
+    assert batches() == [9]
+    total = sum((tmp_path / "landing" / n).stat().st_size for n in names)
+    assert len(batches(max_bytes_per_trigger=total // 2)) > 1
+
+
 def test_null_marker_as_text_and_lacking_columns(spark):
     rows = [("a", "\\N"), ("b", None), ("c", ""), ("d", "\\\\x"), ("e", "\\"), ("f", 'q"\\')]
     path = new_work_path(spark, "markers")
