@@ -179,6 +179,24 @@ def test_lines_that_only_share_a_passage_are_not_compared_in_full(spark, monkeyp
     assert sum(compared[1:]) < len(lines)
 
 
+def test_lines_with_a_short_passage_in_common_seldom_share_a_list(spark, monkeypatch):
+    """Made-up lines; the passage is less than a third of each."""
+    random = np.random.default_rng(4)
+    passage = _text(random, 60)
+    lines = [f"{passage} {_text(random, 140)}" for _ in range(500)]
+    listed, stage = [], line_dedup.stage_table
+
+    def recorded(table, purpose):
+        staged = stage(table, purpose)
+        if purpose == "line-lists":
+            listed.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(line_dedup, "stage_table", recorded)
+    assert _lines_left(spark, lines) == len(lines)
+    assert listed[0] < 2 * len(lines)
+
+
 @pytest.mark.parametrize("length", [32, 40, 65, 100, 200])
 def test_near_copies_of_any_length_are_found(spark, length):
     """Copies with another end, little above the least similarity."""
