@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from opinio.functions.text import as_column, null_if_missing, strip_whitespace
+from opinio.functions.text import WHITESPACE_CLASS, as_column, null_if_missing
 
 # English month names in calendar order, for 'MMMM d, yyyy' dates.
 MONTH_NAMES = [
@@ -13,11 +13,12 @@ MONTH_NAMES = [
     "August", "September", "October", "November", "December",
 ]
 
+# White space around the date is part of the patterns, so that each text is matched once.
 _ISO_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?)?"
-    r"(Z|[+-]\d{2}:\d{2})?$"
+    rf"^{WHITESPACE_CLASS}*(\d{{4}}-\d{{2}}-\d{{2}}(?:[T ]\d{{2}}:\d{{2}}:[0-5]\d)?)"
+    rf"(?:(?<=T\d{{2}}:\d{{2}}:\d{{2}})(?:\.\d+)?(?:Z|[+-]\d{{2}}:\d{{2}})?)?{WHITESPACE_CLASS}*$"
 )
-_LONG_PATTERN = r"^(" + "|".join(MONTH_NAMES) + r") (\d{1,2}), (\d{4})$"
+_LONG_PATTERN = rf"^{WHITESPACE_CLASS}*(" + "|".join(MONTH_NAMES) + rf") (\d{{1,2}}), (\d{{4}}){WHITESPACE_CLASS}*$"
 
 
 def first_integer(c) -> Column:
@@ -41,40 +42,9 @@ def parse_review_timestamp(c) -> Column:
     dropped and the wall-clock time kept, fractions are cut to whole seconds
     and a date alone means midnight. Impossible calendar dates give null.
     """
-    t = strip_whitespace(null_if_missing(as_column(c)))
-    iso = t.rlike(_ISO_PATTERN)
-    # A 'T' separator requires a time; an offset or 'Z' requires a time too.
-    has_t = t.rlike(r"^\d{4}-\d{2}-\d{2}T")
-    has_time = F.regexp_extract(t, _ISO_PATTERN, 4) != ""
-    has_zone = F.regexp_extract(t, _ISO_PATTERN, 8) != ""
-    has_frac = F.regexp_extract(t, _ISO_PATTERN, 7) != ""
-    space_sep = t.rlike(r"^\d{4}-\d{2}-\d{2} ")
-    iso_ok = iso & (has_time | ~has_t) & (has_time | ~has_zone) & ~(
-        space_sep & (has_frac | has_zone)
-    )
-    # A leap second or 60 seconds is not a real wall-clock time.
-    iso_ok = iso_ok & (F.coalesce(F.regexp_extract(t, _ISO_PATTERN, 6), F.lit("")) < "60")
-
-    def part(i, pattern=_ISO_PATTERN):
-        return F.regexp_extract(t, pattern, i)
-
-    def num(i, pattern=_ISO_PATTERN):
-        return F.when(part(i, pattern) != "", part(i, pattern).cast("int"))
-
-    iso_ts = F.try_make_timestamp_ntz(
-        num(1), num(2), num(3),
-        F.coalesce(num(4), F.lit(0)), F.coalesce(num(5), F.lit(0)),
-        F.coalesce(num(6), F.lit(0)).cast("decimal(16,6)"),
-    )
-    month_no = F.array_position(
-        F.array(*[F.lit(m) for m in MONTH_NAMES]), part(1, _LONG_PATTERN)
-    ).cast("int")
-    long_ts = F.try_make_timestamp_ntz(
-        num(3, _LONG_PATTERN), month_no, num(2, _LONG_PATTERN),
-        F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"),
-    )
-    return (
-        F.when(iso_ok, iso_ts)
-        .when(t.rlike(_LONG_PATTERN), long_ts)
-        .otherwise(F.lit(None).cast("timestamp_ntz"))
-    )
+    t = as_column(c)
+    iso = F.regexp_extract(t, _ISO_PATTERN, 1).try_cast("timestamp_ntz")
+    month, day, year = (F.regexp_extract(t, _LONG_PATTERN, i) for i in (1, 2, 3))
+    month_no = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), month).cast("int")
+    midnight = F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)")
+    return F.coalesce(iso, F.try_make_timestamp_ntz(year.try_cast("int"), month_no, day.try_cast("int"), *midnight))

@@ -19,6 +19,8 @@ crosses the shuffle before the scores are joined back to the input rows.
 from __future__ import annotations
 
 import string
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -116,7 +118,8 @@ def _explode_tokens(docs: DataFrame, keys: list[str], text_col: str, with_contex
     doc = toks.select(
         *keys,
         "_toks",
-        (F.exists("_toks", _is_upper) & F.exists("_toks", lambda t: ~_is_upper(t))).alias("_cap_diff"),
+        # Asked only where a token is in capitals, so one that is not makes the difference.
+        F.exists("_toks", lambda t: ~_is_upper(t)).alias("_cap_diff"),
         (F.array_position(F.transform("_toks", F.lower), "but") - 1).alias("_but"),
     )
     # The outer explode keeps Catalyst from inferring a size(_toks) > 0 filter
@@ -158,6 +161,12 @@ def _idiom_map() -> Column:
 _BIGRAM_BOOSTERS = [b for b in BOOSTERS_UP + BOOSTERS_DOWN if " " in b]
 
 
+def _has_phrase() -> Column:
+    """Whether the token and its neighbours may hold an idiom or a booster of two words, which few do."""
+    around = F.concat_ws(" ", *[F.col(f"_{f}") for f in ("p3", "p2", "p1", "w", "n1", "n2")])
+    return reduce(or_, [around.contains(phrase) for phrase in [*IDIOMS, *_BIGRAM_BOOSTERS]])
+
+
 def _idiom(v: Column) -> Column:
     w, p1, p2, p3, n1, n2 = (F.col(f"_{f}") for f in ("w", "p1", "p2", "p3", "n1", "n2"))
 
@@ -184,7 +193,7 @@ def _context_valence(tokens: DataFrame) -> DataFrame:
     (`aggregate`), so each step sees the valence the previous one produced
     and the expression stays linear in size.
     """
-    t = _with_token_flags(tokens)
+    t = _with_token_flags(tokens).withColumn("_phrase", _has_phrase())
     p1, p2, p3 = F.col("_p1"), F.col("_p2"), F.col("_p3")
     cap_diff = F.col("_cap_diff")
     v0 = F.col("_v0")
@@ -214,10 +223,12 @@ def _context_valence(tokens: DataFrame) -> DataFrame:
             F.when(s["k"] == 1, F.when(F.col("_np1"), b * N_SCALAR).otherwise(b))
             .when(s["k"] == 2, F.when((p2 == "never") & p1.isin(so_this), b * 1.5)
                   .when(F.col("_np2"), b * N_SCALAR).otherwise(b))
-            .otherwise(_idiom(
+            .otherwise(
                 F.when(((p3 == "never") & p2.isin(so_this)) | p1.isin(so_this), b * 1.25)
-                .when(F.col("_np3"), b * N_SCALAR).otherwise(b)))
+                .when(F.col("_np3"), b * N_SCALAR).otherwise(b))
         )
+        # Most tokens have no such phrase around them and are spared the lookups.
+        adjusted = F.when((s["k"] == 3) & F.col("_phrase"), _idiom(adjusted)).otherwise(adjusted)
         return F.when(s["applies"], adjusted).otherwise(v)
 
     v = F.aggregate(steps, capped.cast("double"), step)
@@ -288,15 +299,16 @@ def score_polarity(
     excl = F.least(_count_char(F.col(text_col), "!"), F.lit(EXCLAIM_MAX)) * EXCLAIM_STEP
     qn = _count_char(F.col(text_col), "?")
     quest = F.when(qn > 3, F.lit(QUESTION_MAX)).when(qn > 1, qn * QUESTION_STEP).otherwise(F.lit(0.0))
-    s = F.coalesce(F.col("_sum"), F.lit(0.0))
-    emph = excl + quest
-    adjusted = F.when(s > 0, s + emph).when(s < 0, s - emph).otherwise(s)
+    s, emph = F.coalesce(F.col("_sum"), F.lit(0.0)), F.col("_emphasis")
+    adjusted = s + F.signum(s) * emph
+    # The marks are counted in a column of their own before the join. A filter on the score repeats
+    # the score's expression, and with the counts in it that is too much code for the JVM to compile.
     # Tokens are exploded where the documents are and summed per document
     # within each task first, so only per-document partial sums cross the
     # shuffle; the documents are shuffled once, for this join, and the sums
     # side is hashed so the documents need no sort.
-    return docs.join(sums.hint("shuffle_hash"), keys, "left").withColumn(out, _normalise(adjusted)).drop(
-        "_sum")
+    return docs.withColumn("_emphasis", excl + quest).join(sums.hint("shuffle_hash"), keys, "left").withColumn(
+        out, _normalise(adjusted)).drop("_sum", "_emphasis")
 
 
 def score_lexicon_sum(
